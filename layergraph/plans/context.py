@@ -61,6 +61,20 @@ class StoreJob:
         )
         return row["layer_id"] if row else None
 
+    @cached_property
+    def other(self) -> str | None:
+        """The deepest valid layer of another tree than the target's (else the target's ancestor)."""
+        stack = self.stack(self.target)
+        if not stack:
+            return None
+        row = (
+            self.lineage.layers.where(F.col("stack")[0] != stack[0][0])
+            .orderBy(F.col("depth").desc(), F.col("layer_id"))
+            .select("layer_id")
+            .first()
+        )
+        return row["layer_id"] if row else self.target_ancestor
+
     @cached_property
     def target_ancestor(self) -> str | None:
         stack = self.stack(self.target)

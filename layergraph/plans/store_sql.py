@@ -78,6 +78,17 @@ target_state AS (
 ancestor_state AS (
   SELECT subject, predicate, object_kind, object FROM visible
   WHERE at_layer = (SELECT layer_id FROM target_ancestor)
+),
+other AS (
+  SELECT coalesce(
+    (SELECT v.layer_id FROM valid_layers v JOIN closure c ON c.layer_id = v.layer_id AND c.ancestor_depth = 1
+     WHERE c.ancestor_id <> (SELECT b.ancestor_id FROM closure b JOIN target t USING (layer_id)
+                             WHERE b.ancestor_depth = 1)
+     ORDER BY v.depth DESC, v.layer_id LIMIT 1),
+    (SELECT layer_id FROM target_ancestor)) AS layer_id
+),
+other_state AS (
+  SELECT subject, predicate, object_kind, object FROM visible WHERE at_layer = (SELECT layer_id FROM other)
 )
 """
 
