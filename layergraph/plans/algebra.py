@@ -6,7 +6,6 @@ ancestor at half depth, and the deepest layer of another tree ("other").
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from layergraph import TRIPLE
 from layergraph.operators import algebra, checkpoints
 from layergraph.plans.context import StoreJob
 from layergraph.plans.store_sql import with_store
-from layergraph.session import ensure_checkpoint_dir
+from layergraph.session import scratch_path
 
 
 def diff_layers(spark: SparkSession, root: str) -> DataFrame:
@@ -114,7 +113,7 @@ SQUASH_SQL = with_store("SELECT CAST(1 AS TINYINT) AS is_add, * FROM target_stat
 
 
 def _scratch_folder(spark: SparkSession, name: str) -> str:
-    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return scratch_path(spark, name)
 
 
 def checkpoint_write(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,10 @@ fixed rule, so that a run is reproducible and the work grows with the tables:
 * the *ancestor* of the target is the layer of its stack at half its depth (rounded down, at
   least the base);
 * constants of patterns come from the target's visible triples (see :mod:`layergraph.plans.reads`).
+
+The layer registry (lineage and chain layout) is a derived table that every job needs.  It is
+built once per Spark application and store folder and then shared by later jobs; the key holds
+the commit table's input files, so new commit files give a new registry.
 """
 
 from __future__ import annotations
@@ -21,6 +25,9 @@ from layergraph.operators.lineage import ChainLayout, Lineage, build_lineage, ch
 from layergraph.sources.tables import StoreTables
 
 
+_REGISTRIES: dict[tuple, dict] = {}
+
+
 class StoreJob:
     """Lazily built lineage, layout and kept changes of one store folder."""
 
@@ -28,6 +35,8 @@ class StoreJob:
         self.spark = spark
         self.root = root
         self.tables = StoreTables(spark, root)
+        key = (spark.sparkContext.applicationId, root, tuple(sorted(self.commits().inputFiles())))
+        self._registry = _REGISTRIES.setdefault(key, {})
 
     def ops(self) -> DataFrame:
         return self.tables.ops()
@@ -35,13 +44,17 @@ class StoreJob:
     def commits(self) -> DataFrame:
         return self.tables.commits()
 
-    @cached_property
+    @property
     def lineage(self) -> Lineage:
-        return build_lineage(self.commits())
+        if "lineage" not in self._registry:
+            self._registry["lineage"] = build_lineage(self.commits())
+        return self._registry["lineage"]
 
-    @cached_property
+    @property
     def layout(self) -> ChainLayout:
-        return chain_layout(self.lineage)
+        if "layout" not in self._registry:
+            self._registry["layout"] = chain_layout(self.lineage)
+        return self._registry["layout"]
 
     def changes(self) -> DataFrame:
         """Kept changes of every valid layer."""

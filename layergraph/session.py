@@ -1,13 +1,17 @@
 """Session settings the jobs rely on.
 
-Iterative jobs (lineage closure, reachability) cut their lineage with reliable checkpoints, so a
-lost executor never forces a replay of all earlier rounds.  The checkpoint folder is the one the
-cluster names in ``spark.checkpoint.dir``; only a local session without one gets a private folder.
+Iterative jobs (lineage closure, reachability) cut their lineage after every round by writing
+the round's result as Parquet into the shared checkpoint folder and reading it back, so a lost
+executor never forces a replay of all earlier rounds.  A written table costs one job; an RDD
+checkpoint would run the plan twice (once for the action, once to save it).  The folder is the one
+the cluster names in ``spark.checkpoint.dir``; only a local session without one gets a private
+folder.
 """
 
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,10 +40,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a reliable checkpoint and return the checkpointed frame."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new, unused path below the checkpoint folder."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def cut(df: DataFrame, name: str = "cut") -> DataFrame:
+    """Write ``df`` to a new Parquet table in the checkpoint folder and return it read back.
+
+    The returned frame's plan starts at the written files, so later stages never recompute
+    ``df``, and the files live in shared storage that survives the loss of any executor.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "layergraph") -> SparkSession:
