@@ -27,8 +27,15 @@ from layergraph.session import cut
 def dense_ids(df: DataFrame, order: Sequence, name: str = "id") -> DataFrame:
     """``df`` with ``name`` = 1, 2, ... in the order of ``order`` (ties in an arbitrary order)."""
     spark = df.sparkSession
-    ranged = cut(df.repartitionByRange(*order).sortWithinPartitions(*order))
-    placed = ranged.withColumn("_part", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
+    # Range partition number and position are taken before the write and stored as columns, so
+    # one sampling of the ranges decides every id, whatever order the files are read back in.
+    placed = cut(
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_mono", F.monotonically_increasing_id()),
+        "dense-ids",
+    )
     sizes = sorted((r["_part"], r["n"]) for r in placed.groupBy("_part").agg(F.count("*").alias("n")).collect())
     offsets, total = [], 0
     for part, n in sizes:

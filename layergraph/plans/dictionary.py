@@ -14,14 +14,30 @@ from layergraph.plans.store_sql import with_store
 from layergraph.session import cut
 
 
+def layer_dictionary(job: StoreJob, layer_id: str | None) -> DataFrame:
+    """Dictionary (term_kind, term, id) of any layer; no layer gives an empty dictionary."""
+    changes = stack_changes(job.ops(), job.stack(layer_id))
+    return cut(dic.build_dictionary(dic.stack_terms(changes.where(F.col("is_add") == 1))), "dictionary")
+
+
 def target_dictionary(job: StoreJob) -> DataFrame:
     """Dictionary of the target layer (built once per job object)."""
     if not hasattr(job, "_dictionary"):
-        changes = stack_changes(job.ops(), job.stack(job.target))
-        job._dictionary = cut(dic.build_dictionary(dic.stack_terms(changes.where(F.col("is_add") == 1))))
+        job._dictionary = layer_dictionary(job, job.target)
     return job._dictionary
 
 
+def decode_for_commit(job: StoreJob, layer_id: str, id_ops: DataFrame) -> DataFrame:
+    """Id operations meant for ``layer_id``, decoded against the dictionary of its parent.
+
+    ``id_ops`` holds op_id, op, subject_id, predicate_id, object_id.  Ids the parent does not
+    know make the operation 'unknown_id' (see :func:`layergraph.operators.dictionary.decode_id_ops`).
+    """
+    stack = job.stack(layer_id)
+    parent = stack[-2][0] if len(stack) > 1 else None
+    return dic.decode_id_ops(id_ops, layer_dictionary(job, parent))
+
+
 DICTIONARY_CTES = """,
 stack_adds AS (
   SELECT k.*, c.ancestor_depth AS depth FROM kept k JOIN closure c ON c.ancestor_id = k.layer_id

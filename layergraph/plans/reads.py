@@ -188,3 +188,41 @@ def _own_sql(is_add: int) -> str:
 
 PATTERN_ADDITIONS_SQL = _own_sql(1)
 PATTERN_REMOVALS_SQL = _own_sql(0)
+
+
+def triple_history(spark: SparkSession, root: str) -> DataFrame:
+    """Kept changes of one subject along the target layer's stack, with depth and commit time.
+
+    The subject is the one with the most kept changes in the stack (ties: smallest).  Kept
+    changes of a triple depend only on that triple's own operations, so once the subject is
+    chosen the history reads only that subject's rows (the equality reaches the Parquet scan).
+    """
+    job = StoreJob(spark, root)
+    stack = job.stack(job.target)
+    pick = most_frequent(stack_changes(job.ops(), stack), "subject")
+    if pick is None:
+        return _history(job, stack, job.ops().where(F.lit(False)))
+    return _history(job, stack, job.ops().where(F.col("subject") == pick[0]))
+
+
+def _history(job: StoreJob, stack, ops: DataFrame) -> DataFrame:
+    times = job.lineage.small_layers("layer_id", "committed_at")
+    return stack_changes(ops, stack).join(times, "layer_id").select(
+        "layer_id", F.col("depth").cast("long"), "is_add", *TRIPLE, "committed_at"
+    )
+
+
+TRIPLE_HISTORY_SQL = with_store(
+    """
+SELECT k.layer_id, c.ancestor_depth AS depth, k.is_add, k.subject, k.predicate, k.object_kind,
+       k.object, cm.committed_at
+FROM kept k
+JOIN closure c ON c.ancestor_id = k.layer_id
+JOIN commits cm ON cm.layer_id = k.layer_id
+WHERE c.layer_id = (SELECT layer_id FROM target)
+  AND k.subject = (
+    SELECT k2.subject FROM kept k2 JOIN closure c2 ON c2.ancestor_id = k2.layer_id
+    WHERE c2.layer_id = (SELECT layer_id FROM target)
+    GROUP BY k2.subject ORDER BY count(*) DESC, k2.subject LIMIT 1)
+"""
+)
