@@ -15,6 +15,7 @@ the commit table's input files, so new commit files give a new registry.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +32,10 @@ _REGISTRIES: dict[tuple, dict] = {}
 class StoreJob:
     """Lazily built lineage, layout and kept changes of one store folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, overrides: Mapping[str, str] | None = None):
         self.spark = spark
         self.root = root
-        self.tables = StoreTables(spark, root)
+        self.tables = StoreTables(spark, root, dict(overrides or {}))
         key = (spark.sparkContext.applicationId, root, tuple(sorted(self.commits().inputFiles())))
         self._registry = _REGISTRIES.setdefault(key, {})
 

@@ -102,10 +102,14 @@ def graph_heads(spark: SparkSession, root: str) -> DataFrame:
 GRAPH_HEADS_SQL = with_heads("SELECT store, graph, head AS layer_id, version FROM final WHERE head IS NOT NULL")
 
 
+def versions_of(job: StoreJob) -> DataFrame:
+    """store, graph, layer_id (head or null), version of every existing graph of a store."""
+    return heads.final_states(_audit(job)).select("store", "graph", "layer_id", "version")
+
+
 def graph_versions(spark: SparkSession, root: str) -> DataFrame:
     """Version of every existing graph, with its head or null."""
-    final = heads.final_states(_audit(StoreJob(spark, root)))
-    return final.select("store", "graph", "layer_id", "version")
+    return versions_of(StoreJob(spark, root))
 
 
 GRAPH_VERSIONS_SQL = with_heads("SELECT store, graph, head AS layer_id, version FROM final")
@@ -218,13 +222,17 @@ def _head_states(job: StoreJob) -> tuple[DataFrame, DataFrame]:
     return final, per
 
 
-def head_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Visible triples at the current head of every graph that has one."""
-    job = StoreJob(spark, root)
+def head_states_of(job: StoreJob) -> DataFrame:
+    """store, graph, layer_id and every triple visible at the head of each graph with a head."""
     final, per = _head_states(job)
     return final.join(per, final["layer_id"] == per["at_layer"]).select("store", "graph", "layer_id", *TRIPLE)
 
 
+def head_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Visible triples at the current head of every graph that has one."""
+    return head_states_of(StoreJob(spark, root))
+
+
 HEAD_SNAPSHOTS_SQL = with_heads(
     "SELECT f.store, f.graph, f.head AS layer_id, s.subject, s.predicate, s.object_kind, s.object "
     "FROM final f JOIN visible s ON s.at_layer = f.head"

@@ -7,8 +7,8 @@ result are pushed into the scan by Catalyst.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,30 +25,39 @@ def read_table(spark: SparkSession, root: str, name: str, columns: Sequence[str]
 
 @dataclass(frozen=True)
 class StoreTables:
-    """The raw tables of one store folder, read lazily."""
+    """The raw tables of one store folder, read lazily.
+
+    ``overrides`` maps a table name to another path to read it from (a staging folder, or a
+    table shared by several stores).
+    """
 
     spark: SparkSession
     root: str
+    overrides: Mapping[str, str] = field(default_factory=dict)
+
+    def _read(self, name: str, columns: Sequence[str] | None) -> DataFrame:
+        if name in self.overrides:
+            df = self.spark.read.parquet(self.overrides[name])
+            return df.select(*columns) if columns else df
+        return read_table(self.spark, self.root, name, columns)
 
     def ops(self, columns: Sequence[str] = OPS_COLUMNS) -> DataFrame:
-        return read_table(self.spark, self.root, "layer_ops", columns)
+        return self._read("layer_ops", columns)
 
     def commits(self, columns: Sequence[str] = COMMIT_COLUMNS) -> DataFrame:
-        return read_table(self.spark, self.root, "layer_commits", columns)
+        return self._read("layer_commits", columns)
 
     def head_events(self, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
-        return read_table(self.spark, self.root, "head_events", columns)
+        return self._read("head_events", columns)
 
     def csv_files(self, columns: Sequence[str] | None = None) -> DataFrame:
-        return read_table(self.spark, self.root, "csv_files", columns)
+        return self._read("csv_files", columns)
 
     def pack_entries(self) -> DataFrame:
-        return read_table(self.spark, self.root, "pack_entries", ["bundle_id", "layer_id", "parent_id"])
+        return self._read("pack_entries", ["bundle_id", "layer_id", "parent_id"])
 
     def pack_requests(self) -> DataFrame:
-        return read_table(
-            self.spark, self.root, "pack_requests", ["request_id", "bundle_id", "target_store", "layer_ids"]
-        )
+        return self._read("pack_requests", ["request_id", "bundle_id", "target_store", "layer_ids"])
 
 
 def store_tables(spark: SparkSession, root: str) -> StoreTables:
