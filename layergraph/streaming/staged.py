@@ -15,10 +15,21 @@ All three streams share one pattern:
   (dynamic partition overwrite), which is the upsert: changes are partitioned by layer, head
   tables by a hash bucket of (store, graph).
 
-Late rows are simply part of a later batch: the layers (and their descendants) or graphs they
-touch are recomputed from everything staged so far, so the final output equals the batch job
-over the whole tables.  Recomputing is per touched partition on the write side but reads the
-whole staging folder; the jobs it runs are the distributed batch jobs.
+Work per batch follows what the batch touches, not the length of the history:
+
+* Staged operations are partitioned by a hash bucket of their triple.  Kept changes of a triple
+  depend only on that triple's operations along a stack, so a batch recomputes just the triples
+  it carries (plus all triples of layers whose commit row arrives in it, since those layers
+  become valid only now), and reads only their buckets: the semi-join on the bucket column
+  prunes the other staged files at run time (dynamic partition pruning).  Only layers named by
+  the batch and their descendants can change.  The result is merged into those layers'
+  partitions of the changes table.
+* Head tables are partitioned by a hash bucket of (store, graph).  Only graphs with new label
+  events, or whose head lies below a changed layer, are recomputed; a head's state is read
+  from the maintained changes table for the layers of its stack alone.
+
+Late rows are simply part of a later batch and touch what they change, so the final output
+equals the batch job over the whole tables.
 """
 
 from __future__ import annotations
@@ -29,11 +40,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layergraph import TRIPLE
-from layergraph.plans import heads as head_jobs
+from layergraph.operators import heads as label_log
+from layergraph.operators import history
+from layergraph.operators.lineage import broadcast_if_small
 from layergraph.plans.context import StoreJob
-from layergraph.session import scratch_path
+from layergraph.sources.tables import OPS_COLUMNS
+from layergraph.session import cut, scratch_path
 
 BUCKETS = 64
+TRIPLE_BUCKETS = 256
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -66,6 +81,10 @@ def bucket(*cols: str):
     return F.pmod(F.xxhash64(*cols), F.lit(BUCKETS)).cast("int")
 
 
+def triple_bucket():
+    return F.pmod(F.xxhash64(*TRIPLE), F.lit(TRIPLE_BUCKETS)).cast("int")
+
+
 class StagedStream:
     """Folders of one streaming job: staging store, output table and stream checkpoint."""
 
@@ -85,19 +104,68 @@ class StagedStream:
                 F.from_json("row", schema, JSON_OPTIONS).alias("r")
             ).select("r.*")
             path = f"{self.stage}/{table}.parquet/batch={batch_id}"
-            rows.write.mode("overwrite").parquet(path)
-            staged[table] = self.spark.read.parquet(path)
+            if table == "layer_ops":
+                rows = rows.withColumn("tb", triple_bucket())
+                rows.write.mode("overwrite").partitionBy("tb").parquet(path)
+            else:
+                rows.write.mode("overwrite").parquet(path)
+            # read back with the written schema: an empty batch leaves no file to infer it from
+            staged[table] = self.spark.read.schema(rows.schema).parquet(path)
         batch.unpersist()
         return staged
 
-    def upsert(self, result: DataFrame, partition_cols: Sequence[str]) -> None:
+    def upsert(self, result: DataFrame, partition_cols: Sequence[str], path: str | None = None) -> None:
         (
             result.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_cols)
-            .parquet(self.output)
+            .parquet(path or self.output)
         )
 
+    def merge(
+        self,
+        new_rows: DataFrame,
+        partition_col: str,
+        partitions: DataFrame,
+        replaced_keys: DataFrame,
+        path: str | None = None,
+    ) -> None:
+        """Rewrite ``partitions`` of a table: old rows whose key is not in ``replaced_keys``, plus
+        ``new_rows``.
+
+        Every rewritten partition also gets one marker row (``live`` false, other columns null),
+        so a partition whose rows all went away is still overwritten, never left stale; readers
+        keep ``live`` rows.  The merged rows are written to a new table first, so the rewrite
+        never reads the files it replaces.
+        """
+        path = path or self.output
+        keys = replaced_keys.columns
+        fresh = new_rows.withColumn("live", F.lit(True))
+        old = self.read_table(path, fresh).where("live")
+        kept = old.join(partitions, partition_col, "left_semi").join(replaced_keys, keys, "left_anti")
+        markers = partitions.select(
+            *[
+                F.col(c) if c == partition_col else F.lit(None).cast(t).alias(c)
+                for c, t in ((f.name, f.dataType) for f in fresh.schema.fields)
+            ]
+        ).withColumn("live", F.lit(False))
+        columns = fresh.columns
+        merged = cut(kept.select(*columns).unionByName(fresh).unionByName(markers.select(*columns)), "merge")
+        self.upsert(merged, [partition_col], path)
+
+    def read_table(self, path: str, like: DataFrame) -> DataFrame:
+        try:
+            return self.spark.read.parquet(path)
+        except Exception:
+            return self.spark.createDataFrame([], like.schema)
+
+    def read_live(self, path: str, schema: str) -> DataFrame:
+        """Live rows of a merged table (an empty frame of ``schema`` before the first write)."""
+        try:
+            return self.spark.read.parquet(path).where("live").drop("live")
+        except Exception:
+            return self.spark.createDataFrame([], schema)
+
     def run(
         self,
         sources: dict[str, str],
@@ -121,10 +189,7 @@ class StagedStream:
         query.awaitTermination()
 
     def read_output(self, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.output)
-        except Exception:
-            return self.spark.createDataFrame([], schema)
+        return self.read_live(self.output, schema)
 
 
 def _staged_job(stream: StagedStream, sources: dict[str, str], static: dict[str, str]) -> StoreJob:
@@ -151,6 +216,30 @@ CHANGES_SCHEMA = "layer_id string, is_add tinyint, subject string, predicate str
 CHANGES_COLUMNS = ["is_add", *TRIPLE, "layer_id"]
 
 
+def commit_batch(stream: StagedStream, job: StoreJob, staged: dict[str, DataFrame], path: str) -> DataFrame:
+    """Bring the changes table at ``path`` up to date with one staged batch.
+
+    Returns the valid layers whose changes may have changed (named layers and descendants).
+    """
+    touched = _touched_layers(job, staged)
+    new_layers = job.lineage.closure.join(
+        staged["layer_commits"].select(F.col("layer_id").alias("ancestor_id")).distinct(), "ancestor_id"
+    ).select("layer_id").distinct()
+    ops = job.tables.ops(["layer_id", *TRIPLE, "tb"])
+    keys = (
+        staged["layer_ops"].select("tb", *TRIPLE)
+        .unionByName(ops.join(new_layers, "layer_id", "left_semi").select("tb", *TRIPLE))
+        .where(F.col("subject").isNotNull() & F.col("predicate").isNotNull())
+        .where(F.col("object_kind").isNotNull() & F.col("object").isNotNull())
+        .distinct()
+    )
+    keys = cut(keys, "touched-triples")
+    relevant = job.tables.ops([*OPS_COLUMNS, "tb"]).join(keys, ["tb", *TRIPLE], "left_semi").drop("tb")
+    changes = history.commit_all(relevant, job.lineage, job.layout).join(touched, "layer_id", "left_semi")
+    stream.merge(changes.select(*CHANGES_COLUMNS), "layer_id", touched, keys.select(*TRIPLE), path)
+    return touched
+
+
 def commit_stream(
     spark: SparkSession, ops_path: str, commits_path: str, folder: str | None = None, max_files: int | None = None
 ) -> StagedStream:
@@ -159,10 +248,7 @@ def commit_stream(
     sources = {"layer_ops": ops_path, "layer_commits": commits_path}
 
     def on_batch(staged: dict[str, DataFrame], batch_id: int) -> None:
-        job = _staged_job(stream, sources, {})
-        touched = _touched_layers(job, staged)
-        changes = job.changes().join(touched, "layer_id", "left_semi")
-        stream.upsert(changes.select(*CHANGES_COLUMNS), ["layer_id"])
+        commit_batch(stream, _staged_job(stream, sources, {}), staged, stream.output)
 
     stream.run(sources, on_batch, max_files)
     return stream
@@ -173,6 +259,22 @@ def read_changes(stream: StagedStream) -> DataFrame:
 
 
 HEADS_SCHEMA = "store string, graph string, layer_id string, version bigint, bucket int"
+GRAPH = ["store", "graph"]
+
+
+def _versions(job: StoreJob, graphs: DataFrame) -> DataFrame:
+    """Head and version of the given graphs, replaying only their label events."""
+    events = job.tables.head_events().join(graphs, GRAPH, "left_semi")
+    final = label_log.final_states(label_log.replay_heads(events, job.lineage))
+    return final.select(*GRAPH, "layer_id", "version", bucket(*GRAPH).alias("bucket"))
+
+
+def heads_batch(stream: StagedStream, job: StoreJob, staged: dict[str, DataFrame], path: str) -> DataFrame:
+    """Bring the heads table at ``path`` up to date; returns the graphs with new events."""
+    graphs = cut(staged["head_events"].select(*GRAPH).distinct(), "touched-graphs")
+    touched_buckets = graphs.select(bucket(*GRAPH).alias("bucket")).distinct()
+    stream.merge(_versions(job, graphs), "bucket", touched_buckets, graphs, path)
+    return graphs
 
 
 def heads_stream(
@@ -180,16 +282,15 @@ def heads_stream(
 ) -> StagedStream:
     """Keep (store, graph) -> head layer and version current as label events arrive.
 
-    Commit rows are read as they are when a batch runs (they decide which layers exist).
+    Only graphs with new events are replayed (their whole log, in seq order); their rows are
+    merged into the bucket partitions of the heads table.  Commit rows are read as they are
+    when a batch runs (they decide which layers exist).
     """
     stream = StagedStream(spark, folder, "heads-stream")
     sources = {"head_events": events_path}
 
     def on_batch(staged: dict[str, DataFrame], batch_id: int) -> None:
-        job = _staged_job(stream, sources, {"layer_commits": commits_path})
-        touched = staged["head_events"].select(bucket("store", "graph").alias("bucket")).distinct()
-        versions = head_jobs.versions_of(job).withColumn("bucket", bucket("store", "graph"))
-        stream.upsert(versions.join(touched, "bucket", "left_semi"), ["bucket"])
+        heads_batch(stream, _staged_job(stream, sources, {"layer_commits": commits_path}), staged, stream.output)
 
     stream.run(sources, on_batch, max_files)
     return stream
@@ -205,6 +306,27 @@ SNAPSHOTS_SCHEMA = (
 )
 
 
+def head_states(changes: DataFrame, heads: DataFrame, job: StoreJob) -> DataFrame:
+    """Visible triples at each given head, from a kept-changes table (layer_id, is_add, triple).
+
+    Only the layers of the heads' stacks are read; a triple is visible when its kept changes
+    along the stack add up to one (they alternate, starting with an add).
+    """
+    head_layers = heads.select(F.col("layer_id").alias("at_layer")).distinct()
+    stacks = job.lineage.closure.join(
+        broadcast_if_small(head_layers), F.col("layer_id") == F.col("at_layer")
+    ).select("at_layer", F.col("ancestor_id").alias("layer_id"))
+    per_head = (
+        changes.join(stacks, "layer_id")
+        .groupBy("at_layer", *TRIPLE)
+        .agg(F.sum(F.when(F.col("is_add") == 1, 1).otherwise(-1)).alias("balance"))
+        .where(F.col("balance") == 1)
+    )
+    return heads.join(per_head, heads["layer_id"] == per_head["at_layer"]).select(
+        *GRAPH, "layer_id", *TRIPLE, "bucket"
+    )
+
+
 def head_snapshots_stream(
     spark: SparkSession,
     ops_path: str,
@@ -215,21 +337,27 @@ def head_snapshots_stream(
 ) -> StagedStream:
     """Keep the visible state at every graph's head as commits and head moves arrive.
 
-    A batch touches a graph when it carries one of the graph's label events, or rows of a layer
-    in the ancestry of the graph's current head; the buckets of touched graphs are rewritten.
+    Each batch updates a kept-changes table (as the commit stream does) and a heads table (as
+    the heads stream does).  A graph is touched when it has new label events or its head lies
+    in a layer whose changes changed; only touched graphs' states are rebuilt, from the changes
+    of their heads' stacks, and merged into the bucket partitions of the state table.
     """
     stream = StagedStream(spark, folder, "head-snapshots-stream")
     sources = {"layer_ops": ops_path, "layer_commits": commits_path, "head_events": events_path}
+    changes_path, heads_path = f"{stream.folder}/changes", f"{stream.folder}/heads"
 
     def on_batch(staged: dict[str, DataFrame], batch_id: int) -> None:
         job = _staged_job(stream, sources, {})
-        heads = head_jobs.versions_of(job).where(F.col("layer_id").isNotNull())
-        by_event = staged["head_events"].select("store", "graph")
-        layers = _touched_layers(job, staged).withColumnRenamed("layer_id", "head_layer")
-        by_layer = heads.join(layers, heads["layer_id"] == layers["head_layer"]).select("store", "graph")
-        touched = by_event.unionByName(by_layer).select(bucket("store", "graph").alias("bucket")).distinct()
-        states = head_jobs.head_states_of(job).withColumn("bucket", bucket("store", "graph"))
-        stream.upsert(states.join(touched, "bucket", "left_semi"), ["bucket"])
+        layers = commit_batch(stream, job, staged, changes_path)
+        by_event = heads_batch(stream, job, staged, heads_path)
+        heads = stream.read_live(heads_path, HEADS_SCHEMA).where(F.col("layer_id").isNotNull())
+        by_layer = heads.join(layers, "layer_id", "left_semi").select(*GRAPH)
+        graphs = cut(by_event.unionByName(by_layer).distinct(), "touched-graphs")
+        touched_heads = heads.join(graphs, GRAPH, "left_semi")
+        changes = stream.read_live(changes_path, CHANGES_SCHEMA)
+        states = head_states(changes, touched_heads, job)
+        buckets = graphs.select(bucket(*GRAPH).alias("bucket")).distinct()
+        stream.merge(states, "bucket", buckets, graphs)
 
     stream.run(sources, on_batch, max_files)
     return stream

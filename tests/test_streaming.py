@@ -57,17 +57,22 @@ def test_head_streams_match_batch_jobs(spark, make_store):
         (6, "st", "other", 3, "set", "b", None, T0),  # not a descendant: rejected
         (3, "st", "main", 3, "set", "c", 1, T0),  # repeated event
         (7, "st", "main", 4, "set", "d", 5, T0),  # wrong version: rejected
+        (8, "st", "gone", 1, "create", None, None, T0),
+        (9, "st", "gone", 2, "set", "b", None, T0),
+        (10, "st", "gone", 3, "delete", None, None, T0),  # arrives last: its rows must go
     ]
     root = make_store(LAYERS, OPS, events)
     landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
-    land(spark, landing, "events", events[4:], EVENTS_SCHEMA)  # later events arrive first
+    land(spark, landing, "events", events[4:9], EVENTS_SCHEMA)  # later events arrive first
     land(spark, landing, "events", events[:4], EVENTS_SCHEMA)
+    land(spark, landing, "events", events[9:], EVENTS_SCHEMA)
     heads = staged.heads_stream(spark, f"{landing}/events", f"{root}/layer_commits.parquet", max_files=1)
     expected = head_jobs.graph_versions(spark, root)
     assert triples(staged.read_heads(heads), "store", "graph", "layer_id", "version") == triples(
         expected, "store", "graph", "layer_id", "version"
     )
     assert ("st", "main", "c", 2) in triples(expected, "store", "graph", "layer_id", "version")
+    assert "gone" not in {r.graph for r in staged.read_heads(heads).collect()}
     snaps = staged.head_snapshots_stream(
         spark, f"{root}/layer_ops.parquet", f"{root}/layer_commits.parquet", f"{landing}/events", max_files=1
     )
