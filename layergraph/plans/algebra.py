@@ -121,7 +121,8 @@ def checkpoint_write(spark: SparkSession, root: str) -> DataFrame:
     job = StoreJob(spark, root)
     folder = _scratch_folder(spark, "layer-checkpoints")
     checkpoints.write_checkpoint(job.snapshot(job.target), job.target, folder)
-    return spark.read.parquet(folder).select("layer_id", *TRIPLE)
+    schema = "layer_id string, subject string, predicate string, object_kind string, object string"
+    return spark.read.schema(schema).parquet(folder).select("layer_id", *TRIPLE)
 
 
 CHECKPOINT_WRITE_SQL = with_store("SELECT (SELECT layer_id FROM target) AS layer_id, * FROM target_state")

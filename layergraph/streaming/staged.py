@@ -154,17 +154,17 @@ class StagedStream:
         self.upsert(merged, [partition_col], path)
 
     def read_table(self, path: str, like: DataFrame) -> DataFrame:
+        """The table at ``path`` read with the schema of ``like`` (partition values stay text,
+        never re-typed by inference); empty before the first write."""
         try:
-            return self.spark.read.parquet(path)
+            return self.spark.read.schema(like.schema).parquet(path)
         except Exception:
             return self.spark.createDataFrame([], like.schema)
 
     def read_live(self, path: str, schema: str) -> DataFrame:
         """Live rows of a merged table (an empty frame of ``schema`` before the first write)."""
-        try:
-            return self.spark.read.parquet(path).where("live").drop("live")
-        except Exception:
-            return self.spark.createDataFrame([], schema)
+        like = self.spark.createDataFrame([], f"{schema}, live boolean")
+        return self.read_table(path, like).where("live").drop("live")
 
     def run(
         self,
