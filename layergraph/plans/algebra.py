@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layergraph import TRIPLE
-from layergraph.operators import algebra, checkpoints
+from layergraph.operators import algebra, checkpoints, publish
 from layergraph.plans.context import StoreJob
 from layergraph.plans.store_sql import with_store
 from layergraph.session import scratch_path
@@ -103,10 +103,26 @@ WHERE k.layer_id = (SELECT layer_id FROM target)
 )
 
 
-def squash(spark: SparkSession, root: str) -> DataFrame:
-    """Changes of a new base layer holding the target's whole visible state."""
+def squash(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Changes of a new base layer holding the target's whole visible state.
+
+    The new layer (id: SHA-1 of 'squash:' and the target's id; no parent; kind 'squash') is
+    published with its changes into the output store; existing layers are left as they are.
+    Returns the new layer's changes.
+    """
     job = StoreJob(spark, root)
-    return algebra.squash_rows(job.snapshot(job.target))
+    store = out or scratch_path(spark, "squash-store")
+    rows = algebra.squash_rows(job.snapshot(job.target))
+    source = job.lineage.layers.where(F.col("layer_id") == job.target)
+    layer = source.select(
+        F.sha1(F.concat(F.lit("squash:"), F.col("layer_id"))).alias("layer_id"),
+        F.lit(None).cast("string").alias("parent_id"),
+        "store", "graph", F.lit("squash").alias("kind"), "committed_at", "author",
+        F.lit(1).cast("long").alias("depth"),
+    )
+    new_id = F.sha1(F.lit(f"squash:{job.target}"))
+    publish.publish(rows.withColumn("layer_id", new_id), layer, store)
+    return rows
 
 
 SQUASH_SQL = with_store("SELECT CAST(1 AS TINYINT) AS is_add, * FROM target_state")

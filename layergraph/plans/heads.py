@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layergraph import TRIPLE
-from layergraph.operators import algebra, heads
+from layergraph.operators import algebra, heads, publish
 from layergraph.operators.lineage import broadcast_if_small
 from layergraph.operators.stats import total_counts
 from layergraph.plans.context import StoreJob
 from layergraph.plans.store_sql import with_store
+from layergraph.session import cut, scratch_path
 
 # Replay of the label log by recursion over each graph's events, one event per step.
 HEAD_CTES = """,
@@ -75,10 +76,24 @@ def _audit(job: StoreJob) -> DataFrame:
     return heads.replay_heads(job.tables.head_events(), job.lineage)
 
 
-def head_move_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Every label event judged: applied or the reason it was rejected, the move and the version."""
-    audit = _audit(StoreJob(spark, root))
-    return audit.select("event_id", "store", "graph", "seq", "event", "outcome", "move", "version")
+def head_move_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every label event judged: applied or the reason it was rejected, the move and the version.
+
+    Rejected events are written with their reason to the quarantine table ``head_events`` of
+    the output store.
+    """
+    audit = cut(
+        _audit(StoreJob(spark, root)).select("event_id", "store", "graph", "seq", "event", "outcome", "move", "version"),
+        "head-audit",
+    )
+    publish.quarantine(
+        audit.where(F.col("outcome") != "applied").select(
+            "event_id", "store", "graph", "seq", "event", F.col("outcome").alias("reason")
+        ),
+        out or scratch_path(spark, "audited-heads"),
+        "head_events",
+    )
+    return audit
 
 
 HEAD_MOVE_AUDIT_SQL = with_heads("SELECT event_id, store, graph, seq, event, outcome, move, version FROM audit")

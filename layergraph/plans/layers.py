@@ -5,17 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from layergraph.operators import publish
 from layergraph.operators.lineage import euler_intervals
 from layergraph.plans.context import StoreJob
 from layergraph.plans.store_sql import with_store
+from layergraph.session import scratch_path
 
 
-def register_layers(spark: SparkSession, root: str) -> DataFrame:
-    """Deduplicated valid layers with their depth (invalid ones go to the quarantine frame)."""
+def register_layers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Deduplicated valid layers with their depth.
+
+    Writes the layer registry (``registry``) and the invalid layers with their reason
+    (``quarantine/layers``) to the output store, and returns the registry read back.
+    """
     job = StoreJob(spark, root)
-    return job.lineage.layers.select(
+    store = out or scratch_path(spark, "layer-registry")
+    publish.quarantine(job.lineage.invalid, store, "layers")
+    registry = job.lineage.layers.select(
         "layer_id", "parent_id", "store", "graph", "kind", "committed_at", F.col("depth").cast("long")
     )
+    registry.write.parquet(f"{store}/registry")
+    return spark.read.schema(registry.schema).parquet(f"{store}/registry")
 
 
 def quarantined_layers(spark: SparkSession, root: str) -> DataFrame:
