@@ -240,14 +240,38 @@ def commit_batch(stream: StagedStream, job: StoreJob, staged: dict[str, DataFram
     return touched
 
 
+def quarantine_batch(stream: StagedStream, staged: dict[str, DataFrame], batch_id: int) -> None:
+    """Write the batch's operation rows that can never be committed (bad op word, bad object
+    kind, null term) to ``quarantine/layer_ops/batch=<id>``; a replayed batch overwrites it."""
+    always = F.lit(True)
+    reason = history.op_reason(always, always)
+    rejected = staged["layer_ops"].withColumn("reason", reason).where(F.col("reason").isNotNull())
+    rejected.select("op_id", "layer_id", "reason").write.mode("overwrite").parquet(
+        f"{stream.folder}/quarantine/layer_ops/batch={batch_id}"
+    )
+
+
+def current_quarantine(stream: StagedStream) -> DataFrame:
+    """Every staged operation that cannot be committed now, with its reason, judged as the
+    batch validation does (operations of layers without a valid ancestry are included; they
+    leave the quarantine once their commit rows arrive)."""
+    job = _staged_job(stream, {"layer_ops": "", "layer_commits": ""}, {})
+    return history.quarantine_ops(job.ops(), job.commits(), job.lineage)
+
+
 def commit_stream(
     spark: SparkSession, ops_path: str, commits_path: str, folder: str | None = None, max_files: int | None = None
 ) -> StagedStream:
-    """Commit layers as operation and commit rows arrive; kept changes partitioned by layer."""
+    """Commit layers as operation and commit rows arrive; kept changes partitioned by layer.
+
+    Each batch also writes its never-committable rows to the quarantine (see
+    :func:`quarantine_batch` and :func:`current_quarantine`).
+    """
     stream = StagedStream(spark, folder, "commit-stream")
     sources = {"layer_ops": ops_path, "layer_commits": commits_path}
 
     def on_batch(staged: dict[str, DataFrame], batch_id: int) -> None:
+        quarantine_batch(stream, staged, batch_id)
         commit_batch(stream, _staged_job(stream, sources, {}), staged, stream.output)
 
     stream.run(sources, on_batch, max_files)

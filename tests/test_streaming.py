@@ -45,6 +45,21 @@ def test_commit_stream_with_late_and_repeated_rows_and_restart(spark, make_store
     got = triples(staged.read_changes(second), "layer_id", "is_add", *TRIPLE)
     assert got == triples(batch, "layer_id", "is_add", *TRIPLE)
     assert ("d", 0, "s", "p", N, "3") in got  # only right once c's late add is known
+    assert staged.current_quarantine(second).count() == 0
+
+
+def test_commit_stream_quarantines_bad_rows(spark):
+    rows = ops_rows({"b": [("add", "s", "p", N, "1"), ("Add", "s", "p", N, "2"), ("add", "s", "p", "lit", "3")]})
+    rows.append((99, "nowhere", 1, "add", "s", "p", N, "4", T0, T0))
+    landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    land(spark, landing, "ops", rows, OPS_SCHEMA)
+    land(spark, landing, "commits", commit_rows({"b": None}), COMMITS_SCHEMA)
+    stream = staged.commit_stream(spark, f"{landing}/ops", f"{landing}/commits")
+    written = {(r.op_id, r.reason) for r in spark.read.parquet(f"{stream.folder}/quarantine/layer_ops").collect()}
+    assert written == {(2, "bad_op"), (3, "bad_kind")}
+    now = {(r.op_id, r.reason) for r in staged.current_quarantine(stream).collect()}
+    assert now == {(2, "bad_op"), (3, "bad_kind"), (99, "unknown_layer")}
+    assert triples(staged.read_changes(stream), "layer_id", "object") == [("b", "1")]
 
 
 def test_head_streams_match_batch_jobs(spark, make_store):
