@@ -351,6 +351,42 @@ def head_states(changes: DataFrame, heads: DataFrame, job: StoreJob) -> DataFram
     )
 
 
+def advanced_states(
+    changes: DataFrame, moves: DataFrame, old_states: DataFrame, job: StoreJob
+) -> DataFrame:
+    """New states of graphs whose head moved forward, from their old states and net changes.
+
+    ``moves`` holds store, graph, old_layer (the previous head, an ancestor of the new one),
+    layer_id (the new head), bucket.  Only the layers between the two heads are read: per
+    triple, their kept changes alternate, so their sum is +1 (net addition), -1 (net removal) or
+    0 (no net change).
+    """
+    closure = job.lineage.closure
+    old_depth = closure.where(F.col("layer_id") == F.col("ancestor_id")).select(
+        F.col("layer_id").alias("old_layer"), F.col("ancestor_depth").alias("old_depth")
+    )
+    segment = (
+        moves.join(old_depth, "old_layer")
+        .join(closure.withColumnRenamed("ancestor_id", "seg_layer"), "layer_id")
+        .where(F.col("ancestor_depth") > F.col("old_depth"))
+        .select(*GRAPH, "seg_layer")
+    )
+    net = (
+        changes.join(segment, changes["layer_id"] == segment["seg_layer"])
+        .groupBy(*GRAPH, *TRIPLE)
+        .agg(F.sum(F.when(F.col("is_add") == 1, 1).otherwise(-1)).alias("net"))
+        .where(F.col("net") != 0)
+    )
+    old = old_states.join(moves.select(*GRAPH), GRAPH, "left_semi").select(*GRAPH, *TRIPLE)
+    kept = old.join(net.where(F.col("net") < 0).select(*GRAPH, *TRIPLE), [*GRAPH, *TRIPLE], "left_anti")
+    added = net.where(F.col("net") > 0).select(*GRAPH, *TRIPLE)
+    return (
+        kept.unionByName(added)
+        .join(moves.select(*GRAPH, "layer_id", "bucket"), GRAPH)
+        .select(*GRAPH, "layer_id", *TRIPLE, "bucket")
+    )
+
+
 def head_snapshots_stream(
     spark: SparkSession,
     ops_path: str,
@@ -362,9 +398,12 @@ def head_snapshots_stream(
     """Keep the visible state at every graph's head as commits and head moves arrive.
 
     Each batch updates a kept-changes table (as the commit stream does) and a heads table (as
-    the heads stream does).  A graph is touched when it has new label events or its head lies
-    in a layer whose changes changed; only touched graphs' states are rebuilt, from the changes
-    of their heads' stacks, and merged into the bucket partitions of the state table.
+    the heads stream does).  A graph is touched when it has new label events or its head's
+    ancestry holds a layer whose changes changed.  A touched graph whose head moved forward
+    (the old head is an ancestor of the new one and nothing in the old head's ancestry changed)
+    gets its old state merged with the net changes of the layers in between; any other touched
+    graph is rebuilt from the changes of its head's stack.  The rows of touched graphs are then
+    merged into the bucket partitions of the state table.
     """
     stream = StagedStream(spark, folder, "head-snapshots-stream")
     sources = {"layer_ops": ops_path, "layer_commits": commits_path, "head_events": events_path}
@@ -372,14 +411,34 @@ def head_snapshots_stream(
 
     def on_batch(staged: dict[str, DataFrame], batch_id: int) -> None:
         job = _staged_job(stream, sources, {})
+        before = cut(stream.read_live(heads_path, HEADS_SCHEMA).where(F.col("layer_id").isNotNull()), "heads-before")
         layers = commit_batch(stream, job, staged, changes_path)
         by_event = heads_batch(stream, job, staged, heads_path)
         heads = stream.read_live(heads_path, HEADS_SCHEMA).where(F.col("layer_id").isNotNull())
-        by_layer = heads.join(layers, "layer_id", "left_semi").select(*GRAPH)
+        # graphs whose head's ancestry holds a changed layer
+        changed_stacks = job.lineage.closure.join(
+            layers.withColumnRenamed("layer_id", "ancestor_id"), "ancestor_id"
+        ).select("layer_id").distinct()
+        by_layer = heads.join(changed_stacks, "layer_id", "left_semi").select(*GRAPH)
         graphs = cut(by_event.unionByName(by_layer).distinct(), "touched-graphs")
         touched_heads = heads.join(graphs, GRAPH, "left_semi")
+        # forward moves of graphs whose old state is still valid
+        stale = before.join(changed_stacks, "layer_id", "left_semi").select(*GRAPH)
+        ancestry = job.lineage.closure.select(
+            "layer_id", F.col("ancestor_id").alias("old_layer")
+        )
+        moves = cut(
+            touched_heads.join(before.select(*GRAPH, F.col("layer_id").alias("old_layer")), GRAPH)
+            .join(ancestry, ["layer_id", "old_layer"], "left_semi")
+            .join(stale, GRAPH, "left_anti"),
+            "forward-moves",
+        )
+        rebuilt = touched_heads.join(moves.select(*GRAPH), GRAPH, "left_anti")
         changes = stream.read_live(changes_path, CHANGES_SCHEMA)
-        states = head_states(changes, touched_heads, job)
+        old_states = stream.read_live(stream.output, SNAPSHOTS_SCHEMA)
+        states = head_states(changes, rebuilt, job).unionByName(
+            advanced_states(changes, moves, old_states, job)
+        )
         buckets = graphs.select(bucket(*GRAPH).alias("bucket")).distinct()
         stream.merge(states, "bucket", buckets, graphs)
 

@@ -75,12 +75,16 @@ def test_head_streams_match_batch_jobs(spark, make_store):
         (8, "st", "gone", 1, "create", None, None, T0),
         (9, "st", "gone", 2, "set", "b", None, T0),
         (10, "st", "gone", 3, "delete", None, None, T0),  # arrives last: its rows must go
+        (11, "st", "ff", 1, "create", None, None, T0),
+        (12, "st", "ff", 2, "set", "b", None, T0),
+        (13, "st", "ff", 3, "set", "c", None, T0),  # moves forward in a later batch
+        (14, "st", "ff", 4, "set", "d", None, T0),  # and again in the last one
     ]
     root = make_store(LAYERS, OPS, events)
     landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
-    land(spark, landing, "events", events[4:9], EVENTS_SCHEMA)  # later events arrive first
-    land(spark, landing, "events", events[:4], EVENTS_SCHEMA)
-    land(spark, landing, "events", events[9:], EVENTS_SCHEMA)
+    land(spark, landing, "events", events[4:9] + events[10:12], EVENTS_SCHEMA)  # later events arrive first
+    land(spark, landing, "events", events[:4] + events[12:13], EVENTS_SCHEMA)
+    land(spark, landing, "events", events[9:10] + events[13:], EVENTS_SCHEMA)
     heads = staged.heads_stream(spark, f"{landing}/events", f"{root}/layer_commits.parquet", max_files=1)
     expected = head_jobs.graph_versions(spark, root)
     assert triples(staged.read_heads(heads), "store", "graph", "layer_id", "version") == triples(
