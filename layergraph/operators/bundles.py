@@ -104,3 +104,33 @@ def imports(judged: DataFrame) -> DataFrame:
 def rejected_requests(judged: DataFrame) -> DataFrame:
     """request_id, reason of every rejected request."""
     return judged.where(F.col("reason").isNotNull()).select("request_id", "reason").distinct()
+
+
+IMPORTED_LAYER_COLUMNS = ["target_store", "layer_id", "parent_id", "request_id"]
+
+
+def import_layers(imported: DataFrame, changes: DataFrame, folder: str) -> DataFrame:
+    """Append the imported layers to their target stores under ``folder``; returns the layers
+    imported by this call.
+
+    Changes go to ``changes`` (partitioned by target_store and layer_id) first, then the layer
+    rows are appended to ``layers``.  Layers a store already received are skipped, and a rerun
+    after a stop overwrites the changes of layers whose rows were not yet appended.
+    """
+    spark = imported.sparkSession
+    wanted = imported.select(*IMPORTED_LAYER_COLUMNS).dropDuplicates(["target_store", "layer_id"])
+    try:
+        done = spark.read.schema(wanted.schema).parquet(f"{folder}/layers")
+    except Exception:
+        done = spark.createDataFrame([], wanted.schema)
+    todo = wanted.join(done.select("target_store", "layer_id"), ["target_store", "layer_id"], "left_anti")
+    rows = todo.select("target_store", "layer_id").join(changes, "layer_id")
+    (
+        rows.select("is_add", *TRIPLE, "target_store", "layer_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("target_store", "layer_id")
+        .parquet(f"{folder}/changes")
+    )
+    todo.write.mode("append").parquet(f"{folder}/layers")
+    return todo

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from layergraph.operators import bundles
+from layergraph import TRIPLE
+from layergraph.operators import bundles, publish
 from layergraph.plans.context import StoreJob
 from layergraph.plans.store_sql import with_store
+from layergraph.session import cut, scratch_path
 
 
 def bundle_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -28,11 +30,22 @@ FROM {_ENTRIES} e
 )
 
 
-def bundle_export(spark: SparkSession, root: str) -> DataFrame:
-    """Kept changes of the layers of every bundle whose layers are all valid."""
+def bundle_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Kept changes of the layers of every bundle whose layers are all valid.
+
+    Writes each exported bundle's layer list and changes to the output folder, and the bundles
+    that name layers without a valid ancestry, with the missing ids, to ``quarantine/bundles``.
+    Returns the exported changes read back.
+    """
     job = StoreJob(spark, root)
-    exportable, _ = bundles.split_exportable(job.tables.pack_entries(), job.lineage.layers)
-    return bundles.export_rows(exportable, job.changes())
+    folder = out or scratch_path(spark, "bundles")
+    exportable, rejected = bundles.split_exportable(job.tables.pack_entries(), job.lineage.layers)
+    rows = bundles.export_rows(exportable, job.changes())
+    bundles.write_bundles(exportable, rows, folder)
+    publish.quarantine(rejected, folder, "bundles")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/changes").select(
+        "bundle_id", "layer_id", "is_add", *TRIPLE
+    )
 
 
 BUNDLE_EXPORT_SQL = with_store(
@@ -45,11 +58,23 @@ WHERE e.bundle_id NOT IN (SELECT bundle_id FROM {_ENTRIES} x
 )
 
 
-def bundle_import(spark: SparkSession, root: str) -> DataFrame:
-    """Layers each accepted import request brings into its target store."""
+def bundle_import(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Layers each accepted import request brings into its target store.
+
+    Rejected requests go with their reason to ``quarantine/requests``; the imported layers'
+    changes and layer rows are appended to their target stores under the output folder (see
+    :func:`layergraph.operators.bundles.import_layers`).
+    """
     job = StoreJob(spark, root)
-    judged = bundles.judge_requests(job.tables.pack_requests(), job.tables.pack_entries(), job.commits())
-    return bundles.imports(judged)
+    folder = out or scratch_path(spark, "bundle-imports")
+    judged = cut(
+        bundles.judge_requests(job.tables.pack_requests(), job.tables.pack_entries(), job.commits()),
+        "judged-requests",
+    )
+    publish.quarantine(bundles.rejected_requests(judged), folder, "requests")
+    imported = bundles.imports(judged)
+    bundles.import_layers(imported, job.changes(), folder)
+    return imported
 
 
 BUNDLE_IMPORT_SQL = f"""

@@ -47,3 +47,21 @@ def test_commit_layer_refuses_second_commit_and_squash_writes_a_base(spark, make
     assert rows == [(1, "s", "p", N, "2")]
     layer = spark.read.parquet(f"{squashed}/layers").collect()
     assert [(r.parent_id, r.kind) for r in layer] == [(None, "squash")]
+
+
+def test_bundle_import_appends_once(spark, data_dir):
+    import os
+
+    from layergraph.plans import bundles as bundle_jobs
+
+    root = os.path.join(data_dir, "sf0.001")
+    out = tempfile.mkdtemp(prefix="imports-", dir="/tmp")
+    first = bundle_jobs.bundle_import(spark, root, out)
+    layers = spark.read.parquet(f"{out}/layers").count()
+    assert layers == first.select("target_store", "layer_id").distinct().count()
+    bundle_jobs.bundle_import(spark, root, out)  # a rerun adds nothing
+    assert spark.read.parquet(f"{out}/layers").count() == layers
+    assert spark.read.parquet(f"{out}/quarantine/requests").count() >= 0
+    exported = tempfile.mkdtemp(prefix="bundles-", dir="/tmp")
+    rows = bundle_jobs.bundle_export(spark, root, exported)
+    assert rows.count() == spark.read.parquet(f"{exported}/changes").count()
