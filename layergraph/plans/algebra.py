@@ -85,12 +85,25 @@ HAVING min(k.is_add + 2 * c.ancestor_depth) % 2 = max(k.is_add + 2 * c.ancestor_
 )
 
 
-def apply_delta(spark: SparkSession, root: str) -> DataFrame:
-    """The target layer's own changes replayed on the other layer, as a new child's changes."""
+def apply_delta(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The target layer's own changes replayed on the other layer, as a new child's changes.
+
+    With ``out``, the rows are also published there as a new layer (id: SHA-1 of 'delta:', the
+    target's id, ':' and the other layer's id) whose parent is the other layer.
+    """
     job = StoreJob(spark, root)
     stack = job.stack(job.target)
     own = algebra.stack_changes(job.ops(), stack).where(F.col("depth") == len(stack))
-    return algebra.delta_on(own.select("is_add", *TRIPLE), job.snapshot(job.other))
+    rows = algebra.delta_on(own.select("is_add", *TRIPLE), job.snapshot(job.other))
+    if out is not None:
+        new_id = F.sha1(F.lit(f"delta:{job.target}:{job.other}"))
+        parent = job.lineage.layers.where(F.col("layer_id") == job.other)
+        layer = parent.select(
+            new_id.alias("layer_id"), F.col("layer_id").alias("parent_id"), "store", "graph",
+            F.lit("commit").alias("kind"), "committed_at", "author", (F.col("depth") + 1).alias("depth"),
+        )
+        publish.publish(rows.withColumn("layer_id", new_id), layer, out)
+    return rows
 
 
 APPLY_DELTA_SQL = with_store(

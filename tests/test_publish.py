@@ -65,3 +65,22 @@ def test_bundle_import_appends_once(spark, data_dir):
     exported = tempfile.mkdtemp(prefix="bundles-", dir="/tmp")
     rows = bundle_jobs.bundle_export(spark, root, exported)
     assert rows.count() == spark.read.parquet(f"{exported}/changes").count()
+
+
+def test_apply_delta_can_publish_a_child_of_the_other_layer(spark, make_store):
+    root = make_store(
+        {"tower": None, "jill": "tower", "cathie": None, "cathie2": "cathie"},
+        {
+            "tower": [("add", "joe", "eats", N, "urchin")],
+            "jill": [("add", "jill", "eats", N, "caviar")],
+            "cathie": [("add", "cathie", "eats", N, "seaweed")],
+            "cathie2": [("add", "jill", "eats", N, "caviar"), ("add", "cat", "eats", N, "fish")],
+        },
+    )
+    out = tempfile.mkdtemp(prefix="delta-", dir="/tmp")
+    rows = triples(algebra_jobs.apply_delta(spark, root, out), "is_add", *TRIPLE)
+    job = StoreJob(spark, root)
+    assert (job.target, job.other) == ("cathie2", "jill")
+    assert rows == [(1, "cat", "eats", N, "fish")]  # jill's caviar is already visible in jill
+    layer = spark.read.parquet(f"{out}/layers").collect()
+    assert [(r.parent_id, r.depth) for r in layer] == [("jill", 3)]
