@@ -20,8 +20,8 @@ Work per batch follows what the batch touches, not the length of the history:
 * Staged operations are partitioned by a hash bucket of their triple.  Kept changes of a triple
   depend only on that triple's operations along a stack, so a batch recomputes just the triples
   it carries (plus all triples of layers whose commit row arrives in it, since those layers
-  become valid only now), and reads only their buckets: the semi-join on the bucket column
-  prunes the other staged files at run time (dynamic partition pruning).  Only layers named by
+  become valid only now), and reads only their buckets: the touched bucket numbers (at most
+  ``TRIPLE_BUCKETS`` values) become a partition filter on the staged scan.  Only layers named by
   the batch and their descendants can change.  The result is merged into those layers'
   partitions of the changes table.
 * Head tables are partitioned by a hash bucket of (store, graph).  Only graphs with new label
@@ -106,7 +106,7 @@ class StagedStream:
             path = f"{self.stage}/{table}.parquet/batch={batch_id}"
             if table == "layer_ops":
                 rows = rows.withColumn("tb", triple_bucket())
-                rows.write.mode("overwrite").partitionBy("tb").parquet(path)
+                rows.repartition("tb").write.mode("overwrite").partitionBy("tb").parquet(path)
             else:
                 rows.write.mode("overwrite").parquet(path)
             # read back with the written schema: an empty batch leaves no file to infer it from
@@ -234,7 +234,10 @@ def commit_batch(stream: StagedStream, job: StoreJob, staged: dict[str, DataFram
         .distinct()
     )
     keys = cut(keys, "touched-triples")
-    relevant = job.tables.ops([*OPS_COLUMNS, "tb"]).join(keys, ["tb", *TRIPLE], "left_semi").drop("tb")
+    # at most TRIPLE_BUCKETS numbers: the scan reads only the touched buckets' folders
+    buckets = [r["tb"] for r in keys.select("tb").distinct().collect()]
+    staged_ops = job.tables.ops([*OPS_COLUMNS, "tb"]).where(F.col("tb").isin(buckets))
+    relevant = staged_ops.join(keys, ["tb", *TRIPLE], "left_semi").drop("tb")
     changes = history.commit_all(relevant, job.lineage, job.layout).join(touched, "layer_id", "left_semi")
     stream.merge(changes.select(*CHANGES_COLUMNS), "layer_id", touched, keys.select(*TRIPLE), path)
     return touched
