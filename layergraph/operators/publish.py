@@ -2,30 +2,45 @@
 
 Layout of an output store (all Parquet):
 
-* ``changes``     kept changes, partitioned by ``layer_id``;
-* ``layers``      one row per *published* layer;
+* ``changes``     kept changes with the ``run_id`` that wrote them, partitioned by a hash
+                  bucket of ``layer_id`` (``layer_bucket``) and sorted by ``layer_id`` inside
+                  each file, so reading one layer opens one bucket and skips row groups by
+                  their min/max statistics;
+* ``layers``      one row per *published* layer, with the ``run_id`` that published it;
 * ``quarantine/<name>``  rows that were refused, with their reason.
 
-Publication protocol.  A layer becomes visible only through its row in ``layers``, which is
-written after all of its changes:
+A folder per layer would not survive billions of layers; hash buckets keep the number of
+folders fixed.
 
-1. layers already in ``layers`` are skipped, so a rerun never doubles a published layer;
-2. the changes of the other layers are written with dynamic partition overwrite, which replaces
-   whatever a stopped earlier run left in those layers' partitions;
-3. the layer rows are appended in one job.
+Publication protocol.  Every call gets a new run id.
 
-Readers take changes only of published layers (:func:`published_changes`).  A stop between 2
-and 3 leaves unpublished partitions that the next run overwrites.
+1. layers that already have a row in ``layers`` are skipped, so a rerun never doubles a layer;
+2. the changes of the other layers are appended, tagged with the run id;
+3. their layer rows are appended in one job, tagged with the same run id.
+
+A layer's changes are the rows whose run id equals the one in its layer row
+(:func:`published_changes`).  Rows that a stopped run appended before step 3 carry a run id that
+no layer row names and are never read; the rerun writes the layer again under its own id.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layergraph import TRIPLE
 
-CHANGES_SCHEMA = "layer_id string, is_add tinyint, subject string, predicate string, object_kind string, object string"
+LAYER_BUCKETS = 64
+CHANGES_SCHEMA = (
+    "is_add tinyint, subject string, predicate string, object_kind string, object string, "
+    "layer_id string, run_id string, layer_bucket int"
+)
+
+
+def layer_bucket(layer_id: Column) -> Column:
+    return F.pmod(F.xxhash64(layer_id), F.lit(LAYER_BUCKETS)).cast("int")
 
 
 def _read(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -35,6 +50,10 @@ def _read(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def _layer_schema(layers: DataFrame):
+    return layers.withColumn("run_id", F.lit("").cast("string")).schema
+
+
 def published_layers(spark: SparkSession, store: str, schema) -> DataFrame:
     """Layer rows already published in ``store`` (empty before the first publication)."""
     return _read(spark, f"{store}/layers", schema)
@@ -42,34 +61,50 @@ def published_layers(spark: SparkSession, store: str, schema) -> DataFrame:
 
 def publish(changes: DataFrame, layers: DataFrame, store: str) -> DataFrame:
     """Publish ``layers`` (rows with ``layer_id``) and their ``changes``; returns the rows of
-    the layers published by this call."""
+    the layers published by this call (with their run id)."""
     spark = changes.sparkSession
-    done = published_layers(spark, store, layers.schema).select("layer_id")
-    todo = layers.join(done, "layer_id", "left_anti")
+    run_id = uuid.uuid4().hex
+    done = published_layers(spark, store, _layer_schema(layers)).select("layer_id")
+    todo = layers.join(done, "layer_id", "left_anti").withColumn("run_id", F.lit(run_id))
     pending = changes.join(todo.select("layer_id"), "layer_id", "left_semi")
     (
-        pending.select("is_add", *TRIPLE, "layer_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("layer_id")
+        pending.select(
+            "is_add", *TRIPLE, "layer_id", F.lit(run_id).alias("run_id"),
+            layer_bucket(F.col("layer_id")).alias("layer_bucket"),
+        )
+        .repartition("layer_bucket")
+        .sortWithinPartitions("layer_id")
+        .write.mode("append")
+        .partitionBy("layer_bucket")
         .parquet(f"{store}/changes")
     )
     todo.write.mode("append").parquet(f"{store}/layers")
     return todo
 
 
-def published_changes(spark: SparkSession, store: str, layer_schema) -> DataFrame:
-    """Changes of published layers only: layer_id, is_add, subject, predicate, object_kind, object."""
+def published_changes(spark: SparkSession, store: str, layer_schema, layer_id: str | None = None) -> DataFrame:
+    """Changes of published layers only (of one layer when given): layer_id, is_add and the triple."""
     changes = _read(spark, f"{store}/changes", CHANGES_SCHEMA)
-    layers = published_layers(spark, store, layer_schema).select("layer_id")
-    return changes.join(layers, "layer_id", "left_semi").select("layer_id", "is_add", *TRIPLE)
+    layers = published_layers(spark, store, _with_run(layer_schema)).select("layer_id", "run_id")
+    if layer_id is not None:
+        changes = changes.where(
+            (F.col("layer_bucket") == layer_bucket(F.lit(layer_id))) & (F.col("layer_id") == layer_id)
+        )
+        layers = layers.where(F.col("layer_id") == layer_id)
+    return changes.join(layers, ["layer_id", "run_id"], "left_semi").select("layer_id", "is_add", *TRIPLE)
+
+
+def _with_run(schema):
+    if "run_id" in schema.fieldNames():
+        return schema
+    return schema.add("run_id", "string")
 
 
 def commit_once(changes: DataFrame, layer_row: DataFrame, store: str) -> bool:
     """Publish one layer; False (and nothing written) if the layer is already published."""
     spark = changes.sparkSession
     layer_id = layer_row.select("layer_id").first()["layer_id"]
-    done = published_layers(spark, store, layer_row.schema).where(F.col("layer_id") == layer_id)
+    done = published_layers(spark, store, _layer_schema(layer_row)).where(F.col("layer_id") == layer_id)
     if not done.isEmpty():
         return False
     publish(changes, layer_row, store)

@@ -3,6 +3,7 @@
 import tempfile
 
 from conftest import triples
+from pyspark.sql import functions as F
 
 from layergraph import TRIPLE
 from layergraph.operators import publish
@@ -21,8 +22,14 @@ def test_publication_is_restartable_and_never_doubles(spark, make_store):
     store = tempfile.mkdtemp(prefix="out-", dir="/tmp")
     layers = job.lineage.layers.select(*change_jobs.LAYER_ROW)
     # a stopped run left stray rows for layer c without publishing it
-    stray = spark.createDataFrame([("c", 1, "stray", "p", N, "x")], publish.CHANGES_SCHEMA)
-    stray.select("is_add", *TRIPLE, "layer_id").write.partitionBy("layer_id").parquet(f"{store}/changes")
+    stray = spark.createDataFrame(
+        [(1, "stray", "p", N, "x", "c", "stopped-run")],
+        "is_add tinyint, subject string, predicate string, object_kind string, object string, "
+        "layer_id string, run_id string",
+    )
+    stray.withColumn("layer_bucket", publish.layer_bucket(F.col("layer_id"))).write.partitionBy(
+        "layer_bucket"
+    ).parquet(f"{store}/changes")
     assert publish.published_changes(spark, store, layers.schema).count() == 0
     first = publish.publish(job.changes(), layers, store)
     assert sorted(r.layer_id for r in first.collect()) == ["b", "c"]
