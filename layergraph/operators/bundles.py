@@ -1,16 +1,20 @@
 """Layer bundles: export chosen layers with their changes, list them, import them elsewhere.
 
 A bundle is a set of (bundle_id, layer_id, parent_id) entries; its payload is the kept changes
-of its layers.  On disk a bundle is a folder with two Parquet datasets, ``layers`` (the layer
-list with parents) and ``changes`` (partitioned by layer), so moving a bundle is moving files.
+of its layers.  On disk every bundle is one partition of two Parquet datasets, ``layers`` (the
+layer list with parents) and ``changes`` (rows sorted by layer), so moving a bundle is moving
+its folders.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layergraph import TRIPLE
+from layergraph.operators.publish import layer_bucket
 
 
 def bundle_layers(entries: DataFrame) -> DataFrame:
@@ -56,7 +60,13 @@ def export_rows(exportable: DataFrame, changes: DataFrame) -> DataFrame:
 def write_bundles(exportable: DataFrame, rows: DataFrame, folder: str) -> None:
     """Write the layer lists and the changes of exported bundles under ``folder``."""
     exportable.write.mode("overwrite").partitionBy("bundle_id").parquet(f"{folder}/layers")
-    rows.write.mode("overwrite").partitionBy("bundle_id", "layer_id").parquet(f"{folder}/changes")
+    (
+        rows.repartition("bundle_id")
+        .sortWithinPartitions("bundle_id", "layer_id")
+        .write.mode("overwrite")
+        .partitionBy("bundle_id")
+        .parquet(f"{folder}/changes")
+    )
 
 
 def judge_requests(requests: DataFrame, entries: DataFrame, commits: DataFrame) -> DataFrame:
@@ -113,24 +123,33 @@ def import_layers(imported: DataFrame, changes: DataFrame, folder: str) -> DataF
     """Append the imported layers to their target stores under ``folder``; returns the layers
     imported by this call.
 
-    Changes go to ``changes`` (partitioned by target_store and layer_id) first, then the layer
-    rows are appended to ``layers``.  Layers a store already received are skipped, and a rerun
-    after a stop overwrites the changes of layers whose rows were not yet appended.
+    The publication protocol of :mod:`layergraph.operators.publish`, keyed by (target_store,
+    layer_id): layers a store already received are skipped; the changes of the others are
+    appended with this call's run id (in hash buckets of the layer), then their layer rows with
+    the same run id.  Readers take a layer's changes under the run id of its row, so rows of a
+    stopped run are never read and a rerun never doubles a layer.
     """
     spark = imported.sparkSession
+    run_id = uuid.uuid4().hex
     wanted = imported.select(*IMPORTED_LAYER_COLUMNS).dropDuplicates(["target_store", "layer_id"])
+    schema = wanted.withColumn("run_id", F.lit("")).schema
     try:
-        done = spark.read.schema(wanted.schema).parquet(f"{folder}/layers")
+        done = spark.read.schema(schema).parquet(f"{folder}/layers")
     except Exception:
-        done = spark.createDataFrame([], wanted.schema)
+        done = spark.createDataFrame([], schema)
     todo = wanted.join(done.select("target_store", "layer_id"), ["target_store", "layer_id"], "left_anti")
     rows = todo.select("target_store", "layer_id").join(changes, "layer_id")
     (
-        rows.select("is_add", *TRIPLE, "target_store", "layer_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("target_store", "layer_id")
+        rows.select(
+            "is_add", *TRIPLE, "target_store", "layer_id", F.lit(run_id).alias("run_id"),
+            layer_bucket(F.col("layer_id")).alias("layer_bucket"),
+        )
+        .repartition("layer_bucket")
+        .sortWithinPartitions("target_store", "layer_id")
+        .write.mode("append")
+        .partitionBy("layer_bucket")
         .parquet(f"{folder}/changes")
     )
+    todo = todo.withColumn("run_id", F.lit(run_id))
     todo.write.mode("append").parquet(f"{folder}/layers")
     return todo
