@@ -22,8 +22,9 @@ Work per batch follows what the batch touches, not the length of the history:
   it carries (plus all triples of layers whose commit row arrives in it, since those layers
   become valid only now), and reads only their buckets: the touched bucket numbers (at most
   ``TRIPLE_BUCKETS`` values) become a partition filter on the staged scan.  Only layers named by
-  the batch and their descendants can change.  The result is merged into those layers'
-  partitions of the changes table.
+  the batch and their descendants can change.  The changes table is partitioned by a hash
+  bucket of the layer (a folder per layer would not survive billions of layers); the result is
+  merged into the buckets of the changed layers.
 * Head tables are partitioned by a hash bucket of (store, graph).  Only graphs with new label
   events, or whose head lies below a changed layer, are recomputed; a head's state is read
   from the maintained changes table for the layers of its stack alone.
@@ -43,6 +44,7 @@ from layergraph import TRIPLE
 from layergraph.operators import heads as label_log
 from layergraph.operators import history
 from layergraph.operators.lineage import broadcast_if_small
+from layergraph.operators.publish import layer_bucket
 from layergraph.plans.context import StoreJob
 from layergraph.sources.tables import OPS_COLUMNS
 from layergraph.session import cut, scratch_path
@@ -129,9 +131,11 @@ class StagedStream:
         partitions: DataFrame,
         replaced_keys: DataFrame,
         path: str | None = None,
+        scope: DataFrame | None = None,
     ) -> None:
         """Rewrite ``partitions`` of a table: old rows whose key is not in ``replaced_keys``, plus
-        ``new_rows``.
+        ``new_rows``.  With ``scope`` (a frame of one column), an old row is replaced only when
+        it also lies in the scope, so rows of other scopes sharing a partition stay.
 
         Every rewritten partition also gets one marker row (``live`` false, other columns null),
         so a partition whose rows all went away is still overwritten, never left stale; readers
@@ -141,8 +145,14 @@ class StagedStream:
         path = path or self.output
         keys = replaced_keys.columns
         fresh = new_rows.withColumn("live", F.lit(True))
-        old = self.read_table(path, fresh).where("live")
-        kept = old.join(partitions, partition_col, "left_semi").join(replaced_keys, keys, "left_anti")
+        old = self.read_table(path, fresh).where("live").join(partitions, partition_col, "left_semi")
+        hit = old.join(replaced_keys.withColumn("_key", F.lit(True)), keys, "left")
+        if scope is not None:
+            hit = hit.join(scope.withColumn("_scope", F.lit(True)), scope.columns, "left")
+            replaced = F.coalesce(F.col("_key") & F.col("_scope"), F.lit(False))
+        else:
+            replaced = F.coalesce(F.col("_key"), F.lit(False))
+        kept = hit.where(~replaced)
         markers = partitions.select(
             *[
                 F.col(c) if c == partition_col else F.lit(None).cast(t).alias(c)
@@ -212,7 +222,10 @@ def _touched_layers(job: StoreJob, staged: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-CHANGES_SCHEMA = "layer_id string, is_add tinyint, subject string, predicate string, object_kind string, object string"
+CHANGES_SCHEMA = (
+    "layer_id string, is_add tinyint, subject string, predicate string, object_kind string, object string, "
+    "layer_bucket int"
+)
 CHANGES_COLUMNS = ["is_add", *TRIPLE, "layer_id"]
 
 
@@ -239,7 +252,9 @@ def commit_batch(stream: StagedStream, job: StoreJob, staged: dict[str, DataFram
     staged_ops = job.tables.ops([*OPS_COLUMNS, "tb"]).where(F.col("tb").isin(buckets))
     relevant = staged_ops.join(keys, ["tb", *TRIPLE], "left_semi").drop("tb")
     changes = history.commit_all(relevant, job.lineage, job.layout).join(touched, "layer_id", "left_semi")
-    stream.merge(changes.select(*CHANGES_COLUMNS), "layer_id", touched, keys.select(*TRIPLE), path)
+    rows = changes.select(*CHANGES_COLUMNS).withColumn("layer_bucket", layer_bucket(F.col("layer_id")))
+    buckets = touched.select(layer_bucket(F.col("layer_id")).alias("layer_bucket")).distinct()
+    stream.merge(rows, "layer_bucket", buckets, keys.select(*TRIPLE), path, scope=touched)
     return touched
 
 
