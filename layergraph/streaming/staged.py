@@ -105,9 +105,14 @@ class StagedStream:
             rows = batch.where(F.col("table") == table).select(
                 F.from_json("row", schema, JSON_OPTIONS).alias("r")
             ).select("r.*")
-            path = f"{self.stage}/{table}.parquet/batch={batch_id}"
             if table == "layer_ops":
                 rows = rows.withColumn("tb", triple_bucket())
+            if rows.isEmpty():
+                # nothing to stage: the table's files, and so the shared layer registry, stay as they are
+                staged[table] = self.spark.createDataFrame([], rows.schema)
+                continue
+            path = f"{self.stage}/{table}.parquet/batch={batch_id}"
+            if table == "layer_ops":
                 rows.repartition("tb").write.mode("overwrite").partitionBy("tb").parquet(path)
             else:
                 rows.write.mode("overwrite").parquet(path)
@@ -176,6 +181,16 @@ class StagedStream:
         like = self.spark.createDataFrame([], f"{schema}, live boolean")
         return self.read_table(path, like).where("live").drop("live")
 
+    def seed(self, schemas: dict) -> None:
+        """Give every staged table one empty file with its schema (in ``batch=-1``), so the
+        staging store can be read before a table's first rows arrive."""
+        for table, schema in schemas.items():
+            empty = self.spark.createDataFrame([], schema)
+            path = f"{self.stage}/{table}.parquet/batch=-1"
+            if table == "layer_ops":
+                path = f"{path}/tb=0"
+            empty.coalesce(1).write.mode("overwrite").parquet(path)
+
     def run(
         self,
         sources: dict[str, str],
@@ -184,6 +199,7 @@ class StagedStream:
     ) -> None:
         """Process everything the sources hold now (and resume from the checkpoint if any)."""
         schemas = {t: self.spark.read.parquet(p).schema for t, p in sources.items()}
+        self.seed(schemas)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             staged = self.stage_batch(batch, batch_id, schemas)
