@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAX_DEPTH = 10**7
 _D38 = "DECIMAL(38,0)"
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from layergraph import TRIPLE
 from layergraph.operators.publish import layer_bucket
+from layergraph.session import read_or_empty
 
 
 def bundle_layers(entries: DataFrame) -> DataFrame:
@@ -133,10 +134,7 @@ def import_layers(imported: DataFrame, changes: DataFrame, folder: str) -> DataF
     run_id = uuid.uuid4().hex
     wanted = imported.select(*IMPORTED_LAYER_COLUMNS).dropDuplicates(["target_store", "layer_id"])
     schema = wanted.withColumn("run_id", F.lit("")).schema
-    try:
-        done = spark.read.schema(schema).parquet(f"{folder}/layers")
-    except Exception:
-        done = spark.createDataFrame([], schema)
+    done = read_or_empty(spark, f"{folder}/layers", schema)
     todo = wanted.join(done.select("target_store", "layer_id"), ["target_store", "layer_id"], "left_anti")
     rows = todo.select("target_store", "layer_id").join(changes, "layer_id")
     (
@@ -144,8 +142,8 @@ def import_layers(imported: DataFrame, changes: DataFrame, folder: str) -> DataF
             "is_add", *TRIPLE, "target_store", "layer_id", F.lit(run_id).alias("run_id"),
             layer_bucket(F.col("layer_id")).alias("layer_bucket"),
         )
-        .repartition("layer_bucket")
-        .sortWithinPartitions("target_store", "layer_id")
+        .hint("rebalance", "layer_bucket")
+        .sortWithinPartitions("layer_bucket", "target_store", "layer_id")
         .write.mode("append")
         .partitionBy("layer_bucket")
         .parquet(f"{folder}/changes")

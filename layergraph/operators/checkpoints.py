@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from layergraph import TRIPLE
 from layergraph.operators.history import state_of_stack
+from layergraph.session import read_or_empty
 
 
 def write_checkpoint(state: DataFrame, layer_id: str, folder: str) -> None:
@@ -32,27 +33,28 @@ def write_checkpoint(state: DataFrame, layer_id: str, folder: str) -> None:
         .partitionBy("layer_id")
         .parquet(folder)
     )
+    # Written last: a checkpoint counts only when its state is complete.
+    written = state.sparkSession.range(1).select(F.lit(layer_id).alias("layer_id"))
+    written.write.mode("append").parquet(_registry(folder))
 
 
-def checkpointed_layers(spark: SparkSession, folder: str) -> set[str]:
-    """Layer ids with a complete checkpoint partition in ``folder`` (a directory listing)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return set()
-    found = set()
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("layer_id="):
-            found.add(name[len("layer_id="):])
-    return found
+def _registry(folder: str) -> str:
+    """The table of checkpointed layers beside the states; an empty state leaves no partition."""
+    return f"{folder.rstrip('/')}-layers"
+
+
+def checkpointed_layers(spark: SparkSession, folder: str, among: Sequence[str]) -> set[str]:
+    """Which of the layers ``among`` have a complete checkpoint."""
+    rows = read_or_empty(spark, _registry(folder), "layer_id string").where(F.col("layer_id").isin(list(among)))
+    return {r["layer_id"] for r in rows.distinct().collect()}
 
 
 def read_checkpoint(spark: SparkSession, folder: str, layer_id: str) -> DataFrame:
-    """Rows of one checkpoint partition, read from its own folder."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/layer_id={layer_id}").select(*TRIPLE)
+    """Rows of one checkpoint partition, read from its own folder; none for an empty state."""
+    if not checkpointed_layers(spark, folder, [layer_id]):
+        raise ValueError(f"layer {layer_id} has no checkpoint in {folder}")
+    schema = ", ".join(f"{c} string" for c in TRIPLE)
+    return read_or_empty(spark, f"{folder.rstrip('/')}/layer_id={layer_id}", schema)
 
 
 def roll_forward(base_rows: DataFrame, ops: DataFrame, upper: Sequence[tuple[str, int]]) -> DataFrame:
@@ -68,7 +70,7 @@ def read_from_checkpoints(
     spark: SparkSession, ops: DataFrame, stack: Sequence[tuple[str, int]], folder: str
 ) -> DataFrame:
     """Visible state of the last layer of ``stack``, starting from its deepest checkpoint."""
-    available = checkpointed_layers(spark, folder)
+    available = checkpointed_layers(spark, folder, [layer for layer, _ in stack])
     start = max((i for i, (layer, _) in enumerate(stack) if layer in available), default=None)
     if start is None:
         return state_of_stack(ops, stack).where("visible").select(*TRIPLE)

@@ -51,11 +51,15 @@ def op_reason(layer_known: Column, layer_valid: Column) -> Column:
 
 def judge_ops(ops: DataFrame, commits: DataFrame, lineage: Lineage) -> DataFrame:
     """Every distinct operation row with ``reason`` (null when valid)."""
+    return judged(ops.dropDuplicates(["op_id"]), commits, lineage)
+
+
+def judged(ops: DataFrame, commits: DataFrame, lineage: Lineage) -> DataFrame:
+    """Every operation row, repeated ones included, with ``reason`` (null when valid)."""
     known = broadcast_if_small(commits.select("layer_id").distinct().withColumn("known", F.lit(True)))
     valid = lineage.small_layers("layer_id").withColumn("valid", F.lit(True))
     return (
-        ops.dropDuplicates(["op_id"])
-        .join(known, "layer_id", "left")
+        ops.join(known, "layer_id", "left")
         .join(valid, "layer_id", "left")
         .withColumn(
             "reason",
@@ -66,10 +70,12 @@ def judge_ops(ops: DataFrame, commits: DataFrame, lineage: Lineage) -> DataFrame
 
 
 def quarantine_ops(ops: DataFrame, commits: DataFrame, lineage: Lineage) -> DataFrame:
-    """op_id, layer_id, reason of every operation that cannot be committed."""
-    return judge_ops(ops, commits, lineage).where(F.col("reason").isNotNull()).select(
-        "op_id", "layer_id", "reason"
-    )
+    """op_id, layer_id, reason of every operation that cannot be committed.
+
+    Rows are judged first, so that only the few rejected ones are de-duplicated, without their texts.
+    """
+    rejected = judged(ops, commits, lineage).where(F.col("reason").isNotNull())
+    return rejected.select("op_id", "layer_id", "reason").dropDuplicates(["op_id"])
 
 
 def valid_ops(ops: DataFrame, layers: DataFrame, n_layers: int | None = None) -> DataFrame:

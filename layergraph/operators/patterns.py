@@ -44,12 +44,15 @@ def edges(state: DataFrame, predicate: str, src: str, dst: str) -> DataFrame:
 
 
 def path2(state: DataFrame, p1: str, p2: str) -> DataFrame:
-    """Distinct solutions (x, y, z_kind, z) of  x p1 node y . y p2 (z_kind, z)."""
+    """Distinct solutions (x, y, z_kind, z) of  x p1 node y . y p2 (z_kind, z).
+
+    A state holds no triple twice and every joined column is kept, so no solution comes twice.
+    """
     first = edges(state, p1, "x", "y")
     second = state.where(F.col("predicate") == p2).select(
         F.col("subject").alias("y"), F.col("object_kind").alias("z_kind"), F.col("object").alias("z")
     )
-    return first.join(second, "y").select("x", "y", "z_kind", "z").distinct()
+    return first.join(second, "y").select("x", "y", "z_kind", "z")
 
 
 def path3(state: DataFrame, p1: str, p2: str, p3: str) -> DataFrame:
@@ -59,7 +62,7 @@ def path3(state: DataFrame, p1: str, p2: str, p3: str) -> DataFrame:
     third = state.where(F.col("predicate") == p3).select(
         F.col("subject").alias("z"), F.col("object_kind").alias("w_kind"), F.col("object").alias("w")
     )
-    return first.join(second, "y").join(third, "z").select("x", "y", "z", "w_kind", "w").distinct()
+    return first.join(second, "y").join(third, "z").select("x", "y", "z", "w_kind", "w")
 
 
 def lacking(state: DataFrame, p1: str, p2: str) -> DataFrame:
@@ -96,19 +99,3 @@ def reachable(state: DataFrame, start: str, predicate: str, max_rounds: int | No
         frontier = cut(step)
         seen = cut(seen.unionByName(frontier))
     return seen
-
-
-def pair_degrees(state: DataFrame) -> DataFrame:
-    """Number of two-step paths per predicate pair (p1 then p2), without listing the paths.
-
-    Per node y: in-degree over node objects by predicate times out-degree by predicate.
-    """
-    into = (
-        state.where(F.col("object_kind") == "node")
-        .groupBy(F.col("object").alias("y"), F.col("predicate").alias("p1"))
-        .agg(F.count("*").alias("n_in"))
-    )
-    out = state.groupBy(F.col("subject").alias("y"), F.col("predicate").alias("p2")).agg(
-        F.count("*").alias("n_out")
-    )
-    return into.join(out, "y").groupBy("p1", "p2").agg(F.sum(F.col("n_in") * F.col("n_out")).alias("paths"))

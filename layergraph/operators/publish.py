@@ -10,7 +10,8 @@ Layout of an output store (all Parquet):
 * ``quarantine/<name>``  rows that were refused, with their reason.
 
 A folder per layer would not survive billions of layers; hash buckets keep the number of
-folders fixed.
+folders fixed.  Buckets are gathered by size: a large layer is written by many tasks, and small
+buckets share one.
 
 Publication protocol.  Every call gets a new run id.
 
@@ -31,6 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layergraph import TRIPLE
+from layergraph.session import read_or_empty
 
 LAYER_BUCKETS = 64
 CHANGES_SCHEMA = (
@@ -43,20 +45,13 @@ def layer_bucket(layer_id: Column) -> Column:
     return F.pmod(F.xxhash64(layer_id), F.lit(LAYER_BUCKETS)).cast("int")
 
 
-def _read(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
 def _layer_schema(layers: DataFrame):
     return layers.withColumn("run_id", F.lit("").cast("string")).schema
 
 
 def published_layers(spark: SparkSession, store: str, schema) -> DataFrame:
     """Layer rows already published in ``store`` (empty before the first publication)."""
-    return _read(spark, f"{store}/layers", schema)
+    return read_or_empty(spark, f"{store}/layers", schema)
 
 
 def publish(changes: DataFrame, layers: DataFrame, store: str) -> DataFrame:
@@ -72,8 +67,8 @@ def publish(changes: DataFrame, layers: DataFrame, store: str) -> DataFrame:
             "is_add", *TRIPLE, "layer_id", F.lit(run_id).alias("run_id"),
             layer_bucket(F.col("layer_id")).alias("layer_bucket"),
         )
-        .repartition("layer_bucket")
-        .sortWithinPartitions("layer_id")
+        .hint("rebalance", "layer_bucket")
+        .sortWithinPartitions("layer_bucket", "layer_id")
         .write.mode("append")
         .partitionBy("layer_bucket")
         .parquet(f"{store}/changes")
@@ -84,7 +79,7 @@ def publish(changes: DataFrame, layers: DataFrame, store: str) -> DataFrame:
 
 def published_changes(spark: SparkSession, store: str, layer_schema, layer_id: str | None = None) -> DataFrame:
     """Changes of published layers only (of one layer when given): layer_id, is_add and the triple."""
-    changes = _read(spark, f"{store}/changes", CHANGES_SCHEMA)
+    changes = read_or_empty(spark, f"{store}/changes", CHANGES_SCHEMA)
     layers = published_layers(spark, store, _with_run(layer_schema)).select("layer_id", "run_id")
     if layer_id is not None:
         changes = changes.where(

@@ -9,8 +9,8 @@ fixed rule, so that a run is reproducible and the work grows with the tables:
 * constants of patterns come from the target's visible triples (see :mod:`layergraph.plans.reads`).
 
 The layer registry (lineage and chain layout) is a derived table that every job needs.  It is
-built once per Spark application and store folder and then shared by later jobs; the key holds
-the commit table's input files, so new commit files give a new registry.
+built once per Spark application and store folder and then shared by later jobs, until the commit
+table's files change.
 """
 
 from __future__ import annotations
@@ -26,7 +26,18 @@ from layergraph.operators.lineage import ChainLayout, Lineage, build_lineage, ch
 from layergraph.sources.tables import StoreTables
 
 
-_REGISTRIES: dict[tuple, dict] = {}
+#: The latest registry of each application and store folder, with the state of its commit files.
+_REGISTRIES: dict[tuple[str, str], tuple[tuple, dict]] = {}
+
+
+def _file_states(spark: SparkSession, files: list[str]) -> tuple:
+    """Path, modification time and length of each file, so that a replaced file counts as new."""
+    conf, states = spark.sparkContext._jsc.hadoopConfiguration(), []
+    for file in sorted(files):
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(file)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        states.append((file, status.getModificationTime(), status.getLen()))
+    return tuple(states)
 
 
 class StoreJob:
@@ -36,8 +47,11 @@ class StoreJob:
         self.spark = spark
         self.root = root
         self.tables = StoreTables(spark, root, dict(overrides or {}))
-        key = (spark.sparkContext.applicationId, root, tuple(sorted(self.commits().inputFiles())))
-        self._registry = _REGISTRIES.setdefault(key, {})
+        key = (spark.sparkContext.applicationId, root)
+        files = _file_states(spark, self.commits().inputFiles())
+        if key not in _REGISTRIES or _REGISTRIES[key][0] != files:
+            _REGISTRIES[key] = (files, {})
+        self._registry = _REGISTRIES[key][1]
 
     def ops(self) -> DataFrame:
         return self.tables.ops()

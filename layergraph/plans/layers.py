@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layergraph.operators import publish
-from layergraph.operators.lineage import euler_intervals
 from layergraph.plans.context import StoreJob
 from layergraph.plans.store_sql import with_store
 from layergraph.session import scratch_path
@@ -28,11 +27,6 @@ def register_layers(spark: SparkSession, root: str, out: str | None = None) -> D
     return spark.read.schema(registry.schema).parquet(f"{store}/registry")
 
 
-def quarantined_layers(spark: SparkSession, root: str) -> DataFrame:
-    """layer_id, reason ('missing_parent' or 'cycle') of every layer that is not valid."""
-    return StoreJob(spark, root).lineage.invalid
-
-
 REGISTER_LAYERS_SQL = with_store(
     "SELECT v.layer_id, c.parent_id, c.store, c.graph, c.kind, c.committed_at, v.depth "
     "FROM valid_layers v JOIN commits c USING (layer_id)"
@@ -86,8 +80,3 @@ BRANCH_POINTS_SQL = with_store(
     "FROM valid_layers v JOIN commits c USING (layer_id) WHERE c.parent_id IS NOT NULL "
     "GROUP BY c.parent_id HAVING count(*) >= 2"
 )
-
-
-def layer_intervals(spark: SparkSession, root: str) -> DataFrame:
-    """Pre-order interval of every valid layer, for constant-time ancestor tests."""
-    return euler_intervals(StoreJob(spark, root).lineage)

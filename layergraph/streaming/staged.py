@@ -47,7 +47,7 @@ from layergraph.operators.lineage import broadcast_if_small
 from layergraph.operators.publish import layer_bucket
 from layergraph.plans.context import StoreJob
 from layergraph.sources.tables import OPS_COLUMNS
-from layergraph.session import cut, scratch_path
+from layergraph.session import cut, read_or_empty, scratch_path
 
 BUCKETS = 64
 TRIPLE_BUCKETS = 256
@@ -171,10 +171,7 @@ class StagedStream:
     def read_table(self, path: str, like: DataFrame) -> DataFrame:
         """The table at ``path`` read with the schema of ``like`` (partition values stay text,
         never re-typed by inference); empty before the first write."""
-        try:
-            return self.spark.read.schema(like.schema).parquet(path)
-        except Exception:
-            return self.spark.createDataFrame([], like.schema)
+        return read_or_empty(self.spark, path, like.schema)
 
     def read_live(self, path: str, schema: str) -> DataFrame:
         """Live rows of a merged table (an empty frame of ``schema`` before the first write)."""
@@ -328,8 +325,16 @@ def _versions(job: StoreJob, graphs: DataFrame) -> DataFrame:
 
 
 def heads_batch(stream: StagedStream, job: StoreJob, staged: dict[str, DataFrame], path: str) -> DataFrame:
-    """Bring the heads table at ``path`` up to date; returns the graphs with new events."""
-    graphs = cut(staged["head_events"].select(*GRAPH).distinct(), "touched-graphs")
+    """Bring the heads table at ``path`` up to date; returns the graphs that were replayed.
+
+    These are the graphs with new events, and those with an event that names a layer which the
+    batch's commit rows made known or valid: such an event had to be rejected until now.
+    """
+    new_layers = job.lineage.closure.join(
+        staged["layer_commits"].select(F.col("layer_id").alias("ancestor_id")).distinct(), "ancestor_id"
+    ).select("layer_id").distinct()
+    waiting = job.tables.head_events().join(new_layers, "layer_id", "left_semi").select(*GRAPH)
+    graphs = cut(staged["head_events"].select(*GRAPH).unionByName(waiting).distinct(), "touched-graphs")
     touched_buckets = graphs.select(bucket(*GRAPH).alias("bucket")).distinct()
     stream.merge(_versions(job, graphs), "bucket", touched_buckets, graphs, path)
     return graphs
@@ -340,15 +345,14 @@ def heads_stream(
 ) -> StagedStream:
     """Keep (store, graph) -> head layer and version current as label events arrive.
 
-    Only graphs with new events are replayed (their whole log, in seq order); their rows are
-    merged into the bucket partitions of the heads table.  Commit rows are read as they are
-    when a batch runs (they decide which layers exist).
+    Only graphs with new events, or with events on newly committed layers, are replayed (their
+    whole log, in seq order); their rows are merged into the bucket partitions of the heads table.
     """
     stream = StagedStream(spark, folder, "heads-stream")
-    sources = {"head_events": events_path}
+    sources = {"head_events": events_path, "layer_commits": commits_path}
 
     def on_batch(staged: dict[str, DataFrame], batch_id: int) -> None:
-        heads_batch(stream, _staged_job(stream, sources, {"layer_commits": commits_path}), staged, stream.output)
+        heads_batch(stream, _staged_job(stream, sources, {}), staged, stream.output)
 
     stream.run(sources, on_batch, max_files)
     return stream
@@ -445,7 +449,11 @@ def head_snapshots_stream(
 
     def on_batch(staged: dict[str, DataFrame], batch_id: int) -> None:
         job = _staged_job(stream, sources, {})
-        before = cut(stream.read_live(heads_path, HEADS_SCHEMA).where(F.col("layer_id").isNotNull()), "heads-before")
+        # The head a stored state belongs to is read from the state itself: after a stop between
+        # the writes of heads and states, the heads table is already ahead.
+        before = cut(
+            stream.read_live(stream.output, SNAPSHOTS_SCHEMA).select(*GRAPH, "layer_id").distinct(), "heads-before"
+        )
         layers = commit_batch(stream, job, staged, changes_path)
         by_event = heads_batch(stream, job, staged, heads_path)
         heads = stream.read_live(heads_path, HEADS_SCHEMA).where(F.col("layer_id").isNotNull())
