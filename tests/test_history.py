@@ -1,6 +1,6 @@
 """Commits, snapshots and history algebra on small stores shaped like the classic layer tests."""
 
-from conftest import triples
+from store_fixtures import triples
 from pyspark.sql import functions as F
 
 from layergraph import TRIPLE
@@ -112,7 +112,7 @@ def test_normalisation_drops_operations_without_effect(spark, make_store):
 
 
 def test_dirty_rows_and_broken_lineage_are_quarantined(spark, make_store):
-    from conftest import T0
+    from store_fixtures import T0
 
     rows = [
         (1, "b", 1, "add", "s", "p", V, "ok", T0, T0),

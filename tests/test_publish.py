@@ -2,7 +2,7 @@
 
 import tempfile
 
-from conftest import triples
+from store_fixtures import triples
 from pyspark.sql import functions as F
 
 from layergraph import TRIPLE

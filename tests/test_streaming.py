@@ -2,7 +2,8 @@
 
 import tempfile
 
-from conftest import COMMITS_SCHEMA, EVENTS_SCHEMA, OPS_SCHEMA, T0, commit_rows, ops_rows, triples
+import pytest
+from store_fixtures import COMMITS_SCHEMA, EVENTS_SCHEMA, OPS_SCHEMA, T0, commit_rows, ops_rows, triples
 
 from layergraph import TRIPLE
 from layergraph.plans import heads as head_jobs
@@ -97,3 +98,55 @@ def test_head_streams_match_batch_jobs(spark, make_store):
     )
     cols = ("store", "graph", "layer_id", *TRIPLE)
     assert triples(staged.read_head_snapshots(snaps), *cols) == triples(head_jobs.head_snapshots(spark, root), *cols)
+
+
+def test_label_event_before_its_layers_commit_row(spark, make_store):
+    events = [(1, "st", "g", 1, "create", None, None, T0), (2, "st", "g", 2, "set", "d", None, T0)]
+    root = make_store(LAYERS, OPS, events)
+    landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    heads_out, snaps_out = (tempfile.mkdtemp(prefix="stream-", dir="/tmp") for _ in range(2))
+    land(spark, landing, "events", events, EVENTS_SCHEMA)
+    land(spark, landing, "commits", commit_rows(LAYERS)[:2], COMMITS_SCHEMA)
+
+    def run():
+        heads = staged.heads_stream(spark, f"{landing}/events", f"{landing}/commits", folder=heads_out)
+        snaps = staged.head_snapshots_stream(
+            spark, f"{root}/layer_ops.parquet", f"{landing}/commits", f"{landing}/events", folder=snaps_out
+        )
+        return triples(staged.read_heads(heads), "graph", "layer_id"), staged.read_head_snapshots(snaps)
+
+    assert ("g", "d") not in run()[0]
+    land(spark, landing, "commits", commit_rows(LAYERS)[2:], COMMITS_SCHEMA)
+    heads, snaps = run()
+    assert heads == [("g", "d")]
+    cols = ("store", "graph", "layer_id", *TRIPLE)
+    assert triples(snaps, *cols) == triples(head_jobs.head_snapshots(spark, root), *cols)
+
+
+def test_head_states_after_a_stop_between_heads_and_states(spark, make_store, monkeypatch):
+    events = [
+        (1, "st", "g", 1, "create", None, None, T0),
+        (2, "st", "g", 2, "set", "b", None, T0),
+        (3, "st", "g", 3, "set", "c", None, T0),
+    ]
+    root = make_store(LAYERS, OPS, events)
+    landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    args = (spark, f"{root}/layer_ops.parquet", f"{root}/layer_commits.parquet", f"{landing}/events", out)
+    land(spark, landing, "events", events[:2], EVENTS_SCHEMA)
+    staged.head_snapshots_stream(*args)
+    land(spark, landing, "events", events[2:], EVENTS_SCHEMA)
+    merge = staged.StagedStream.merge
+
+    def stop_before_states(self, new_rows, partition_col, partitions, replaced_keys, path=None, scope=None):
+        if path is None:
+            raise RuntimeError("stopped")
+        merge(self, new_rows, partition_col, partitions, replaced_keys, path, scope)
+
+    monkeypatch.setattr(staged.StagedStream, "merge", stop_before_states)
+    with pytest.raises(Exception, match="stopped"):
+        staged.head_snapshots_stream(*args)
+    monkeypatch.undo()
+    cols = ("store", "graph", "layer_id", *TRIPLE)
+    got = triples(staged.read_head_snapshots(staged.head_snapshots_stream(*args)), *cols)
+    assert got == triples(head_jobs.head_snapshots(spark, root), *cols)
