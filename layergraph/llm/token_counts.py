@@ -98,7 +98,8 @@ def count_tokens(documents: DataFrame, model_path: str, cache_path: str) -> Data
     missing = docs.join(stored(), "content_digest", "left_anti").groupBy("content_digest").agg(F.min("doc_id").alias("_id"))
     # One document of each distinct text brings the text itself.
     texts = digested.join(missing.withColumnRenamed("content_digest", "_digest"), (F.col("content_digest") == F.col("_digest")) & F.col("doc_id").eqNullSafe(F.col("_id")))
-    encode_counts(texts, model_path).select("content_digest", F.lit(version).alias("tokenizer_digest"), "n_tokens").write.mode("append").parquet(cache_path)
+    fresh = encode_counts(texts, model_path).dropDuplicates(["content_digest"])
+    fresh.select("content_digest", F.lit(version).alias("tokenizer_digest"), "n_tokens").write.mode("append").parquet(cache_path)
     return docs.join(stored(), "content_digest").select("doc_id", "n_bytes", "n_tokens")
 
 
