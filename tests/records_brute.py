@@ -30,7 +30,9 @@ def q(text: str) -> str:
             out.append("\\r")
         elif ch == "\t":
             out.append("\\t")
-        elif ch != " " and unicodedata.category(ch) in {"Cc", "Cf", "Cs", "Co", "Cn", "Zl", "Zp", "Zs"}:
+        elif ch == "\0":
+            out.append("\\0")
+        elif ch != " " and unicodedata.category(ch) in {"Mn", "Me", "Cc", "Cf", "Cs", "Co", "Cn", "Zl", "Zp", "Zs"}:
             out.append("\\u{%x}" % ord(ch))
         else:
             out.append(ch)
