@@ -35,7 +35,8 @@ class WordIds(dict):
     """Little-endian 32-bit token ids of the words of UTF-8 texts, encoded when first asked for.
 
     The tokenizer drops white space and never forms a token across it, so the ids of a text are those
-    of its words in order.  Words of plain ASCII letters go straight to the model.
+    of its words in order.  Words of Latin letters, with or without closing punctuation, are lowered
+    here and go straight to the model, which wants every byte as one printable character.
     """
 
     def __init__(self, tokenizer_path: str):
@@ -43,20 +44,26 @@ class WordIds(dict):
 
         self.encoder = Tokenizer.from_file(tokenizer_path)
         self.model = self.encoder.model
-        self.plain = re.compile(rb"([A-Za-z]+)([.,!?;:]*)")
+        # Letters up to U+017F that are their own composed form and have a lower case of one letter.
+        self.plain = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ſ]+)([.,!?;:]*)")
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        hidden = [b for b in range(256) if b not in shown]
+        self.as_character = {b: chr(b) for b in shown} | {b: chr(256 + k) for k, b in enumerate(hidden)}
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        parts = self.plain.fullmatch(word)
+        text = word.decode()
+        parts = self.plain.fullmatch(text)
         if parts and parts[2]:
-            ids = self[parts[1]] + self[parts[2]]
-        elif parts and not word.islower():
-            ids = self[word.lower()]
+            ids = self[parts[1].encode()] + self[parts[2].encode()]
+        elif parts and text != text.lower():
+            ids = self[text.lower().encode()]
         elif parts:
-            ids = np.array([t.id for t in self.model.tokenize(word.decode())], "<u4").tobytes()
+            shown = "".join(map(self.as_character.__getitem__, word))
+            ids = np.array([t.id for t in self.model.tokenize(shown)], "<u4").tobytes()
         else:
-            ids = np.array(self.encoder.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+            ids = np.array(self.encoder.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         self[word] = ids
         return ids
 
