@@ -69,6 +69,25 @@ def net_changes(changes: DataFrame, above_depth: int) -> DataFrame:
     )
 
 
+def net_along(changes: DataFrame, paths: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Net effect of walking many paths of layers at once: keys, is_add and the triple.
+
+    ``paths`` has the columns ``keys`` that name a path, layer_id, and weight: 1 for a layer whose
+    kept changes are applied, -1 for one whose changes are undone.
+    """
+    effect = F.when(F.col("is_add") == 1, F.col("weight")).otherwise(-F.col("weight"))
+    walked = changes.join(paths, "layer_id").groupBy(*keys, *TRIPLE).agg(F.sum(effect).alias("effect"))
+    return walked.where(F.col("effect") != 0).select(*keys, (F.col("effect") > 0).cast("tinyint").alias("is_add"), *TRIPLE)
+
+
+def visible_at(changes: DataFrame, closure: DataFrame, layers: DataFrame) -> DataFrame:
+    """at_layer and every triple visible there, for each distinct layer_id of ``layers``."""
+    wanted = layers.select(F.col("layer_id").alias("at_layer")).distinct()
+    paths = closure.withColumnRenamed("layer_id", "at_layer").join(wanted, "at_layer")
+    walked = paths.select("at_layer", F.col("ancestor_id").alias("layer_id"), F.lit(1).alias("weight"))
+    return net_along(changes, walked, ["at_layer"]).drop("is_add")
+
+
 def apply_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
     """State with change rows applied: removals taken out, additions put in."""
     removed = changes.where(F.col("is_add") == 0).select(*TRIPLE)

@@ -10,13 +10,19 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layergraph import TRIPLE
+from layergraph.operators.algebra import visible_at
+from layergraph.operators.lineage import Lineage, build_lineage
 from layergraph.operators.publish import layer_bucket
 from layergraph.session import read_or_empty
 
+BUNDLE_CHANGES_SCHEMA = (
+    "layer_id string, is_add tinyint, subject string, predicate string, object_kind string, object string, bundle_id long"
+)
+
 
 def bundle_layers(entries: DataFrame) -> DataFrame:
     """Distinct (bundle_id, layer_id, parent_id) of the entries (copies collapse)."""
@@ -62,7 +68,7 @@ def write_bundles(exportable: DataFrame, rows: DataFrame, folder: str) -> None:
     """Write the layer lists and the changes of exported bundles under ``folder``."""
     exportable.write.mode("overwrite").partitionBy("bundle_id").parquet(f"{folder}/layers")
     (
-        rows.repartition("bundle_id")
+        rows.hint("rebalance", "bundle_id")
         .sortWithinPartitions("bundle_id", "layer_id")
         .write.mode("overwrite")
         .partitionBy("bundle_id")
@@ -70,6 +76,34 @@ def write_bundles(exportable: DataFrame, rows: DataFrame, folder: str) -> None:
     )
 
 
+def with_ancestors(exportable: DataFrame, lineage: Lineage) -> DataFrame:
+    """The layers of each bundle and all layers below them, so that an empty store can hold it.
+
+    Columns: bundle_id, layer_id, parent_id, named (false for layers carried as ancestors only).
+    """
+    stacks = exportable.select("bundle_id", "layer_id").join(lineage.closure, "layer_id")
+    carried = stacks.groupBy("bundle_id", F.col("ancestor_id").alias("layer_id")).agg(
+        F.max(F.col("layer_id") == F.col("ancestor_id")).alias("named")
+    )
+    return carried.join(lineage.layers.select("layer_id", "parent_id"), "layer_id").select(
+        "bundle_id", "layer_id", "parent_id", "named"
+    )
+
+
+def imported_states(spark: SparkSession, folder: str) -> DataFrame:
+    """bundle_id, layer_id and the visible triples of every named layer, from written bundles alone.
+
+    Ancestry is taken from the bundles' own layer lists.  A layer has the same parent and changes in
+    every bundle, so each is walked once, whatever the number of bundles that hold it.
+    """
+    layers = spark.read.schema("layer_id string, parent_id string, named boolean, bundle_id long").parquet(f"{folder}/layers")
+    named = layers.where("named").select("bundle_id", "layer_id")
+    changes = read_or_empty(spark, f"{folder}/changes", BUNDLE_CHANGES_SCHEMA)
+    held = changes.select("layer_id", "is_add", *TRIPLE).distinct()
+    states = visible_at(held, build_lineage(layers.select("layer_id", "parent_id")).closure, named)
+    return named.join(states.withColumnRenamed("at_layer", "layer_id"), "layer_id").select("bundle_id", "layer_id", *TRIPLE)
+
+
 def judge_requests(requests: DataFrame, entries: DataFrame, commits: DataFrame) -> DataFrame:
     """Every requested layer with its request verdict.
 

@@ -121,6 +121,14 @@ def final_states(audit: DataFrame) -> DataFrame:
     )
 
 
+def heads_after(audit: DataFrame, last_seq: int | None = None) -> DataFrame:
+    """store, graph, layer_id of every graph that has a head after its events up to ``last_seq``."""
+    seen = audit if last_seq is None else audit.where(F.col("seq") <= last_seq)
+    state = F.max_by(F.struct("exists_after", "head_after"), F.struct("seq", "event_id"))
+    states = seen.groupBy("store", "graph").agg(state.alias("state")).where("state.exists_after AND state.head_after IS NOT NULL")
+    return states.select("store", "graph", F.col("state.head_after").alias("layer_id"))
+
+
 def heads_at_versions(audit: DataFrame) -> DataFrame:
     """store, graph, version, layer_id of every applied set since each live graph's last create."""
     live = final_states(audit).select("store", "graph", F.col("epoch").alias("live_epoch"))

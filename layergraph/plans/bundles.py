@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from layergraph import TRIPLE
-from layergraph.operators import bundles, publish
+from layergraph.operators import algebra, bundles, publish
 from layergraph.plans.context import StoreJob
 from layergraph.plans.store_sql import with_store
 from layergraph.session import cut, scratch_path
@@ -58,6 +59,39 @@ WHERE e.bundle_id NOT IN (SELECT bundle_id FROM {_ENTRIES} x
 )
 
 
+def bundle_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Export every bundle with its ancestry, and give its layers' states as an empty store has them.
+
+    The states are read from the written bundles alone.  Rejected bundles go to
+    ``quarantine/bundles`` with the layer ids at fault, and triples in which a state differs from the
+    source's to ``quarantine/differences``.
+    """
+    job = StoreJob(spark, root)
+    folder = out or scratch_path(spark, "carried-bundles")
+    named, rejected = bundles.split_exportable(job.tables.pack_entries(), job.lineage.layers)
+    publish.quarantine(rejected, folder, "bundles")
+    carried = cut(bundles.with_ancestors(named, job.lineage), "carried")
+    changes = cut(job.changes(), "changes")
+    bundles.write_bundles(carried, bundles.export_rows(carried, changes), folder)
+    states = cut(bundles.imported_states(spark, folder), "imported-states")
+    source = algebra.visible_at(changes, job.lineage.closure, named).withColumnRenamed("at_layer", "layer_id")
+    expected = named.select("bundle_id", "layer_id").join(source, "layer_id")
+    sides = states.withColumn("side", F.lit(1)).unionByName(expected.withColumn("side", F.lit(-1)))
+    differing = sides.groupBy("bundle_id", "layer_id", *TRIPLE).agg(F.sum("side").alias("side")).where("side <> 0")
+    publish.quarantine(differing, folder, "differences")
+    return states
+
+
+BUNDLE_ROUNDTRIP_SQL = with_store(
+    f"""
+SELECT e.bundle_id, e.layer_id, s.subject, s.predicate, s.object_kind, s.object
+FROM {_ENTRIES} e JOIN visible s ON s.at_layer = e.layer_id
+WHERE e.bundle_id NOT IN (SELECT bundle_id FROM {_ENTRIES} x
+                          WHERE x.layer_id NOT IN (SELECT layer_id FROM valid_layers))
+"""
+)
+
+
 def bundle_import(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Layers each accepted import request brings into its target store.
 
