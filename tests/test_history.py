@@ -1,5 +1,8 @@
-"""Commits, snapshots and history algebra on small stores shaped like the classic layer tests."""
+"""Commits, snapshots and history algebra on small stores, compared with a plain replay."""
 
+import random
+
+import pytest
 from store_fixtures import triples
 from pyspark.sql import functions as F
 
@@ -14,67 +17,52 @@ def snap(job, layer):
     return triples(job.snapshot(layer))
 
 
-def test_tower_snapshot_and_squash(spark, make_store):
-    root = make_store(
-        {"base": None, "child": "base"},
-        {"base": [("add", "joe", "eats", N, "urchin")], "child": [("add", "jill", "eats", N, "caviar")]},
-    )
-    job = StoreJob(spark, root)
-    assert snap(job, "child") == [("jill", "eats", N, "caviar"), ("joe", "eats", N, "urchin")]
-    assert snap(job, "base") == [("joe", "eats", N, "urchin")]
-    squashed = algebra.squash_rows(job.snapshot("child"))
-    assert triples(squashed, "is_add", *TRIPLE) == [(1, "jill", "eats", N, "caviar"), (1, "joe", "eats", N, "urchin")]
-    assert job.lineage.stack("child") == [("base", 1), ("child", 2)]
-
-
-def test_rollup_history_and_lineage_order(spark, make_store):
-    root = make_store(
-        {"l0": None, "l1": "l0", "l2": "l1"},
-        {
-            "l0": [("add", "A", "B", N, "D"), ("add", "C", "B", N, "D")],
-            "l1": [("add", "E", "F", N, "G"), ("remove", "C", "B", N, "D")],
-            "l2": [("add", "G", "H", N, "I"), ("remove", "A", "B", N, "D")],
-        },
-    )
-    job = StoreJob(spark, root)
-    assert snap(job, "l1") == [("A", "B", N, "D"), ("E", "F", N, "G")]
-    assert snap(job, "l2") == [("E", "F", N, "G"), ("G", "H", N, "I")]
-    assert [layer for layer, _ in job.lineage.stack("l2")] == ["l0", "l1", "l2"]
-    assert job.target == "l2"
-    # net change above l0 equals the diff of the two visible states
-    net = algebra.net_changes(algebra.stack_changes(job.ops(), job.stack("l2")), 1)
-    diff = algebra.diff(job.snapshot("l0"), job.snapshot("l2"))
-    assert triples(net, "is_add", *TRIPLE) == triples(diff, "is_add", *TRIPLE)
-
-
-def test_remove_then_add_again_keeps_node_and_value_apart(spark, make_store):
-    root = make_store(
-        {"b": None, "c1": "b", "c2": "c1", "c3": "c2"},
-        {
-            "b": [("add", "a", "a", V, "a"), ("add", "a", "b", V, "a"), ("add", "c", "c", N, "a")],
-            "c1": [("remove", "a", "a", V, "a"), ("add", "c", "b", N, "d")],
-            "c2": [("add", "c", "c", N, "c"), ("remove", "c", "b", N, "d")],
-            "c3": [("add", "a", "a", V, "a"), ("add", "x", "y", N, "z"), ("add", "a", "a", N, "a")],
-        },
-    )
-    job = StoreJob(spark, root)
-    assert snap(job, "c3") == [
-        ("a", "a", N, "a"), ("a", "a", V, "a"), ("a", "b", V, "a"),
-        ("c", "c", N, "a"), ("c", "c", N, "c"), ("x", "y", N, "z"),
-    ]
-    # kept changes alternate per triple along the stack, starting with an add
-    rows = sorted(
-        (r.subject, r.predicate, r.object_kind, r.object, dict(job.stack("c3"))[r.layer_id], r.is_add)
-        for r in job.changes().collect()
-    )
-    last = {}
-    for *t, depth, is_add in rows:
-        assert is_add == (0 if last.get(tuple(t), 0) == 1 else 1)
-        last[tuple(t)] = is_add
-    # the row count of a snapshot is adds minus removes over the stack
-    kept = job.changes().groupBy("is_add").count().collect()
-    counts = {r["is_add"]: r["count"] for r in kept}
-    assert len(snap(job, "c3")) == counts[1] - counts[0]
+def random_history(seed, n_layers=14, n_ops=9):
+    """Parents and operations of a made-up tree of layers, and each layer's changes and state by replay.
+
+    Few different terms are used, so that layers often touch the same triples, and texts occur as nodes
+    and as values.
+    """
+    rng = random.Random(seed)
+    universe = [(s, p, kind, o) for s in "xy" for p in ("p", "q") for kind in (N, V) for o in "xz"]
+    parents, ops, changes, states = {}, {}, {}, {}
+    for i in range(n_layers):
+        layer = f"L{i:02}"
+        parents[layer] = rng.choice(list(parents)[-3:]) if i > 1 else None
+        ops[layer] = [(rng.choice(["add", "add", "remove"]), *rng.choice(universe)) for _ in range(rng.randrange(n_ops))]
+        before = states.get(parents[layer], frozenset())
+        after = set(before)
+        for op, *t in ops[layer]:
+            (after.add if op == "add" else after.discard)(tuple(t))
+        changes[layer] = changed(before, after)
+        states[layer] = frozenset(after)
+    return parents, ops, changes, states
+
+
+def changed(before, after):
+    return sorted([(1, *t) for t in after - before] + [(0, *t) for t in before - after])
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_random_history_equals_its_replay(spark, make_store, seed):
+    parents, ops, expected, states = random_history(seed)
+    job = StoreJob(spark, make_store(parents, ops))
+    got = triples(job.changes(), "layer_id", "is_add", *TRIPLE)
+    assert got == sorted((layer, *c) for layer, rows in expected.items() for c in rows)
+    top, low, other = job.target, job.target_ancestor, job.other
+    assert snap(job, top) == sorted(states[top])
+    stack = [layer for layer, _ in job.lineage.stack(top)]
+    assert stack[0] in ("L00", "L01") and all(parents[b] == a for a, b in zip(stack, stack[1:]))
+    net = algebra.net_changes(algebra.stack_changes(job.ops(), job.stack(top)), stack.index(low) + 1)
+    assert triples(net, "is_add", *TRIPLE) == changed(states[low], states[top])
+    difference = algebra.diff(job.snapshot(other), job.snapshot(top))
+    assert triples(difference, "is_add", *TRIPLE) == changed(states[other], states[top])
+    assert triples(algebra.apply_changes(job.snapshot(other), difference)) == sorted(states[top])
+    own = job.changes().where(F.col("layer_id") == top)
+    replayed = {t for t in states[other] if (0, *t) not in expected[top]} | {tuple(t) for is_add, *t in expected[top] if is_add}
+    assert triples(algebra.delta_on(own, job.snapshot(other)), "is_add", *TRIPLE) == changed(states[other], replayed)
+    same = algebra.same_content(top, other, job.snapshot(top), job.snapshot(other)).first()
+    assert (same.same_layer, same.same_content) == (top == other, states[top] == states[other])
 
 
 def test_normalisation_drops_operations_without_effect(spark, make_store):
@@ -133,33 +121,3 @@ def test_dirty_rows_and_broken_lineage_are_quarantined(spark, make_store):
     invalid = {r.layer_id: r.reason for r in job.lineage.invalid.collect()}
     assert invalid == {"orphan": "missing_parent", "loop1": "cycle", "loop2": "cycle"}
     assert triples(job.changes(), "layer_id", "object") == [("b", "ok")]
-
-
-def test_diff_delta_and_equality(spark, make_store):
-    root = make_store(
-        {"base": None, "target": None, "tower": None, "jill": "tower", "cathie": None},
-        {
-            "base": [
-                ("add", "joe", "eats", N, "urchin"),
-                ("add", "jill", "eats", N, "caviar"),
-                ("add", "cathie", "eats", N, "seaweed"),
-            ],
-            "target": [("add", "joe", "eats", N, "seals"), ("add", "jill", "eats", N, "caviar")],
-            "tower": [("add", "joe", "eats", N, "urchin")],
-            "jill": [("add", "jill", "eats", N, "caviar")],
-            "cathie": [("add", "cathie", "eats", N, "seaweed")],
-        },
-    )
-    job = StoreJob(spark, root)
-    diff = triples(algebra.diff(job.snapshot("base"), job.snapshot("target")), "is_add", "subject", "object")
-    assert diff == [(0, "cathie", "seaweed"), (0, "joe", "urchin"), (1, "joe", "seals")]
-    # applying the diff to the base gives the target
-    applied = algebra.apply_changes(job.snapshot("base"), algebra.diff(job.snapshot("base"), job.snapshot("target")))
-    assert triples(applied) == snap(job, "target")
-    # the jill layer's own change replayed on cathie's base adds jill only
-    own = algebra.stack_changes(job.ops(), job.stack("jill")).where(F.col("depth") == 2)
-    delta = algebra.delta_on(own.select("is_add", *TRIPLE), job.snapshot("cathie"))
-    assert triples(delta, "is_add", "subject") == [(1, "jill")]
-    same = algebra.same_content("tower", "base", job.snapshot("tower"), job.snapshot("base")).first()
-    assert (same.same_layer, same.same_content) == (False, False)
-    assert algebra.same_content("jill", "jill", job.snapshot("jill"), job.snapshot("jill")).first().same_content

@@ -75,19 +75,20 @@ def test_bundle_import_appends_once(spark, data_dir):
 
 
 def test_apply_delta_can_publish_a_child_of_the_other_layer(spark, make_store):
+    # The deepest layer opens one berth, which is open in the other harbour already, and closes two,
+    # of which the other harbour has one.
+    berth = lambda op, n: (op, "harbour", "berth", N, n)
     root = make_store(
-        {"tower": None, "jill": "tower", "cathie": None, "cathie2": "cathie"},
+        {"a1": None, "a2": "a1", "a3": "a2", "b1": None, "b2": "b1"},
         {
-            "tower": [("add", "joe", "eats", N, "urchin")],
-            "jill": [("add", "jill", "eats", N, "caviar")],
-            "cathie": [("add", "cathie", "eats", N, "seaweed")],
-            "cathie2": [("add", "jill", "eats", N, "caviar"), ("add", "cat", "eats", N, "fish")],
+            "a1": [berth("add", "1"), berth("add", "2")],
+            "a3": [berth("remove", "1"), berth("remove", "2"), berth("add", "3"), berth("add", "4")],
+            "b1": [berth("add", "2")],
+            "b2": [berth("add", "3")],
         },
     )
     out = tempfile.mkdtemp(prefix="delta-", dir="/tmp")
-    rows = triples(algebra_jobs.apply_delta(spark, root, out), "is_add", *TRIPLE)
-    job = StoreJob(spark, root)
-    assert (job.target, job.other) == ("cathie2", "jill")
-    assert rows == [(1, "cat", "eats", N, "fish")]  # jill's caviar is already visible in jill
+    rows = triples(algebra_jobs.apply_delta(spark, root, out), "is_add", "object")
+    assert rows == [(0, "2"), (1, "4")]
     layer = spark.read.parquet(f"{out}/layers").collect()
-    assert [(r.parent_id, r.depth) for r in layer] == [("jill", 3)]
+    assert [(r.parent_id, r.depth) for r in layer] == [("b2", 3)]
