@@ -21,7 +21,7 @@ from layergraph.llm import (
     token_counts,
 )
 from layergraph.operators.components import components
-from layergraph.llm.license_scan import scan_licenses
+from layergraph.llm.license_scan import full_texts, scan_licenses
 from layergraph.session import scratch_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -232,3 +232,25 @@ def test_license_scan(spark):
         "a/b/c/d/x.txt": ("Apache-2.0", "a/b/c/COPYING"), "own.txt": ("CC-BY-NC-4.0", None), "other.txt": (None, None), None: (None, None),
     }
     assert scan_licenses(table.limit(0)).count() == 0
+
+
+def test_whole_license_texts_and_headers(spark):
+    gnu = """/* {0} - made up for this test
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version {1} of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU General Public License for more details.
+ */
+int main() {{ return 0; }}
+"""
+    files = [(f"src{v}/main.c", gnu.format("main.c", v), f"GPL-{v}.0") for v in (2, 3)]
+    files += [(f"{name}/COPYING", "Copyright 2020 Some One\n\n" + texts[0], name) for name, texts in full_texts().items()]
+    files += [(f"{name}/code.txt", "some code", name) for name in full_texts()]
+    files += [(f"prose/{i}", prose(i, 200), None) for i in range(100)]
+    got = {r.path: r.license for r in scan_licenses(spark.createDataFrame([f[:2] for f in files], "path string, text string")).collect()}
+    assert got == {path: name for path, _, name in files}
