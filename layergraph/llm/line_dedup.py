@@ -167,7 +167,8 @@ def near_lines(documents: DataFrame) -> DataFrame:
 
     All pairs of a small band are compared.  In a crowded one, leaders drawn among the lines not yet
     linked to a leader are compared with every line of the band, four times as many each round, until every
-    line has been a leader or is linked to one.
+    line has been a leader or is linked to one.  What that leaves out are pairs of lines that never led;
+    ``links_between`` compares those that are not connected yet.
     """
     met = shared_bands(documents)
     texts = cut(texts_of(documents, met.select("line").distinct()), "texts")
@@ -176,19 +177,53 @@ def near_lines(documents: DataFrame) -> DataFrame:
     pairs = small.join(small.withColumnRenamed("a", "b"), "band").where("a < b").select("a", "b").distinct()
     links = [cut(verified(pairs, texts), "links")]
     crowd = cut(sized.where(F.col("n") > CROWDED).select("band", "line"), "crowd")
-    waiting, leaders = crowd, 4
+    waiting, leaders, led = crowd, 4, []
     while not waiting.isEmpty():
         size = waiting.groupBy("band").agg(F.count("*").alias("n"), F.min("line").alias("least"))
         drawn = F.pmod(F.xxhash64("line", F.lit(leaders)), F.greatest(F.lit(1), F.floor(F.col("n") / leaders))) == 0
         chosen = cut(waiting.join(size, "band").where(drawn | (F.col("line") == F.col("least"))).select("band", F.col("line").alias("b")), "leaders")
+        led.append(chosen.select("band", F.col("b").alias("line")))
         asked = crowd.withColumnRenamed("line", "a").join(chosen, "band").where("a != b")
         links.append(cut(verified(asked.select("a", "b").distinct(), texts), "links"))
         linked = asked.join(links[-1], ["a", "b"]).select("band", F.col("a").alias("line"))
-        done = linked.union(chosen.select("band", F.col("b").alias("line")))
+        done = linked.union(led[-1])
         waiting, leaders = cut(waiting.join(done, ["band", "line"], "left_anti"), "waiting"), 4 * leaders
+    if led:
+        followers = cut(crowd.join(reduce(DataFrame.union, led), ["band", "line"], "left_anti"), "followers")
+        links.append(links_between(followers, texts, reduce(DataFrame.union, links)))
     return reduce(DataFrame.union, links)
 
 
+def links_between(met: DataFrame, texts: DataFrame, links: DataFrame) -> DataFrame:
+    """All links between lines of one band (band, line) that ``links`` do not connect.
+
+    Similar sets share most of their shingles, so they share one of the rarest fifth and one more of
+    either set.  Only lines with such a shingle in common are compared; none is lost by that.
+    """
+    roots = components(links)
+    rooted = met.join(roots, F.col("line") == F.col("node"), "left").select("band", "line", F.coalesce("root", "line").alias("root"))
+    several = lambda table, *keys: table.groupBy(*keys).agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r < s").select(*keys)
+    apart = cut(rooted.join(several(rooted, "band"), "band"), "apart")
+    if apart.isEmpty():
+        return links.limit(0)
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [np.unique(shingles(x)).view(np.int64) for x in batch.content]
+            yield pd.DataFrame({"line": batch.line, "shingles": found})
+
+    sets = cut(texts.join(apart.select("line").distinct(), "line").mapInPandas(split, "line long, shingles array<long>"), "shingles")
+    single = sets.select("line", F.explode("shingles").alias("shingle"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("n", "shingle")))
+    rarest = single.join(single.groupBy("shingle").agg(F.count("*").alias("n")), "shingle").groupBy("line").agg(by_rarity.alias("all"))
+    telling = rarest.select("line", F.explode(F.slice("all", F.lit(1), F.floor(F.size("all") / 5).cast("int") + 1)["shingle"]).alias("shingle"))
+    posted = cut(apart.join(telling, "line"), "posted")
+    shared = cut(posted.join(several(posted, "band", "shingle"), ["band", "shingle"]), "shared")
+    other = shared.select("band", "shingle", F.col("line").alias("b"), F.col("root").alias("b_root"))
+    pairs = shared.withColumnRenamed("line", "a").join(other, ["band", "shingle"]).where((F.col("a") < F.col("b")) & (F.col("root") != F.col("b_root")))
+    return cut(verified(pairs.select("a", "b").distinct(), texts), "links")
+
+
 def removed_lines(documents: DataFrame) -> DataFrame:
     """``(doc_id, text_hash, removed)``: positions of the lines to remove from each document that has any."""
     lines = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n"))).select(

@@ -254,3 +254,20 @@ int main() {{ return 0; }}
     files += [(f"prose/{i}", prose(i, 200), None) for i in range(100)]
     got = {r.path: r.license for r in scan_licenses(spark.createDataFrame([f[:2] for f in files], "path string, text string")).collect()}
     assert got == {path: name for path, _, name in files}
+
+
+def test_families_of_lines_joined_by_one_pair(spark):
+    rng, lines, n_groups = np.random.default_rng(11), [], 16
+
+    def edited(line, *places):
+        return "".join("#" if i in places else c for i, c in enumerate(line))
+
+    for _ in range(n_groups):
+        left = "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 309))
+        x = edited(left, 20, 40)
+        y = edited(x, 60, 80)
+        right = edited(y, 100, 120)
+        lines += [x, y, *(edited(base, 140 + i) for base in (left, right) for i in range(150))]
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    kept = line_dedup.drop_copied_lines(table).where("_removed = 0").collect()
+    assert sorted(r.doc_id for r in kept) == list(range(0, len(lines), 302))
