@@ -8,6 +8,7 @@ distributed union-find, and only the first line of each component stays.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from fractions import Fraction
 from functools import reduce
 
 import numpy as np
@@ -22,7 +23,7 @@ from layergraph.operators.components import components
 from layergraph.session import cut
 
 #: Characters in a shingle and least similarity of linked lines.
-SHINGLE, SIMILARITY = 10, 0.8
+SHINGLE, SIMILARITY = 10, Fraction(4, 5)
 #: Bands of a signature and minima in each; lines at 0.8 meet in a band with 98.5 %, at 0.9 with 99.98 %.
 BANDS, ROWS = 8, 4
 #: In bands with more lines than this, lines are compared with chosen leaders instead of each other.
@@ -139,10 +140,12 @@ def alike(content: bytes, others: list[np.ndarray], mark: np.ndarray) -> np.ndar
     flat = (np.concatenate(others) & np.uint64(len(mark) - 1)).astype(np.int64)
     most = np.add.reduceat(mark[flat].astype(np.int64), np.cumsum([0, *sizes[:-1]]))
     mark[at] = False
-    enough = SIMILARITY / (1 + SIMILARITY) * (sizes + len(own))
-    result = most >= enough
+    # Counted in whole numbers, so that pairs at the very limit are kept.
+    enough = SIMILARITY.numerator * (sizes + len(own))
+    parts = SIMILARITY.numerator + SIMILARITY.denominator
+    result = parts * most >= enough
     for i in np.flatnonzero(result):
-        result[i] = len(np.intersect1d(own, others[i], assume_unique=True)) >= enough[i]
+        result[i] = parts * len(np.intersect1d(own, others[i], assume_unique=True)) >= enough[i]
     return result
 
 

@@ -271,3 +271,12 @@ def test_families_of_lines_joined_by_one_pair(spark):
     table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     kept = line_dedup.drop_copied_lines(table).where("_removed = 0").collect()
     assert sorted(r.doc_id for r in kept) == list(range(0, len(lines), 302))
+
+
+def test_lines_at_the_very_limit_are_alike():
+    rng, mark = np.random.default_rng(12), np.zeros(1 << 18, bool)
+    for n in range(1, 60):
+        # The longer line has 5 n shingles and the shorter one 4 n of them.
+        line = bytes(rng.integers(97, 123, 5 * n + line_dedup.SHINGLE - 1, np.uint8))
+        common = np.unique(line_dedup.shingles(line[: 4 * n + line_dedup.SHINGLE - 1]))
+        assert line_dedup.alike(line, [common, common[1:]], mark).tolist() == [True, False]
