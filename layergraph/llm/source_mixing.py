@@ -2,8 +2,9 @@
 
 Every document has a fixed 63-bit hash.  Words are summed by source and hash bucket; the bucket in
 which a source's budget runs out is split again and again until it holds few documents.  All
-documents below that bucket are taken, those above are not, and inside it documents are taken in
-hash order while they still fit.  The choice is then a filter on the hash.
+documents below that bucket are taken, and inside it documents are taken in hash order while they
+still fit.  What is left of the budget goes to the documents behind it in the same way, until none
+fits.  The choice is then a filter on hash and size.
 """
 
 from __future__ import annotations
@@ -56,17 +57,27 @@ def source_targets(sizes: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFram
 
 
 def _fill(entries: Column, budget: Column) -> Column:
-    """Hashes of the (h, size) entries taken in order while they fit into ``budget``."""
+    """What is ``left`` of ``budget``, and hashes of the (h, size) entries ``taken`` in order while they fit."""
     start = F.struct(budget.alias("left"), F.array().cast("array<long>").alias("taken"))
     add = lambda s, e: F.struct((s["left"] - e["size"]).alias("left"), F.concat(s["taken"], F.array(e["h"])).alias("taken"))
-    return F.aggregate(entries, start, lambda s, e: F.when(e["size"] <= s["left"], add(s, e)).otherwise(s))["taken"]
+    return F.aggregate(entries, start, lambda s, e: F.when(e["size"] <= s["left"], add(s, e)).otherwise(s))
+
+
+def _open_to(h: Column, size: Column, after: Column, most: Column) -> Column:
+    """Whether a pass over the hashes behind ``after`` considers a document; later passes skip empty ones."""
+    return (h > after) & (size <= most) & ((size > 0) | (after < 0))
+
+
+def _bucket(h: Column, bits: Column) -> Column:
+    return F.call_function("shiftright", h, bits)
 
 
 def plan_mix(sized: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """One row per source: size, target, whole copies, and which documents get one copy more.
 
-    ``sized`` has source, size and h.  Documents with h below ``low`` or in ``extra`` get one copy
-    more than ``copies``.
+    ``sized`` has source, size and h.  Documents in one of ``ranges`` or in ``extra`` get one copy more
+    than ``copies``.  Every pass finds the bucket in which a source's budget runs out, takes all before
+    it and fills up inside it; the next pass goes on behind it with documents that fit into the rest.
     """
     per_source = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), max_repeats)
     copies = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
@@ -74,51 +85,82 @@ def plan_mix(sized: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
         per_source.withColumn("copies", copies.cast("int")).select(
             "*",
             (F.col("target") - F.col("copies") * F.col("source_size")).alias("budget"),
+            F.lit(-1).cast("long").alias("after"),
+            F.lit(float("inf")).alias("most"),
             F.lit(0).cast("long").alias("low"),
+            F.lit(HASH_BITS).alias("bits"),
+            F.array().cast("array<struct<after:bigint,low:bigint,most:double>>").alias("ranges"),
+            F.array().cast("array<bigint>").alias("extra"),
         ),
         "mix",
     )
-    bits = HASH_BITS
     while True:
-        inside = sized.join(
-            state.select(F.col("source").alias("_source"), "low"),
-            F.col("source").eqNullSafe(F.col("_source"))
-            & (F.shiftright("h", bits) == F.shiftright("low", bits) if bits < HASH_BITS else F.lit(True)),
-        ).select("source", "size", "h")
-        fullest = inside.groupBy("source").agg(F.count("*").alias("n")).agg(F.max("n")).first()[0] or 0
-        if fullest <= BOUNDARY_DOCS or bits == 0:
-            break
-        bits = max(0, bits - SPLIT_BITS)
-        up_to = Window.partitionBy("source").orderBy("low").rowsBetween(Window.unboundedPreceding, -1)
-        buckets = (
-            inside.groupBy("source", F.shiftleft(F.shiftright("h", bits), bits).alias("low"))
-            .agg(F.sum("size").alias("bucket_size"))
-            .withColumn("below", F.coalesce(F.sum("bucket_size").over(up_to), F.lit(0)))
-        )
-        narrowed = (
-            state.drop("low")
-            .join(
-                buckets.withColumnRenamed("source", "_source"),
-                F.col("source").eqNullSafe(F.col("_source")) & (F.col("below") <= F.col("budget")),
-            )
-            .groupBy("source", "source_size", "target", "copies", "budget")
-            .agg(F.max(F.struct("low", "below")).alias("at"))
-            .select("source", "source_size", "target", "copies", (F.col("budget") - F.col("at.below")).alias("budget"), "at.low")
-        )
-        state = cut(narrowed, "mix")
+        inside = _inside(sized, state)
+        count = inside.groupBy("source", "bits").agg(F.count("*").alias("n"))
+        fullest = count.agg(F.max(F.when(F.col("bits") > 0, F.col("n")).otherwise(0))).first()[0]
+        if fullest is None:
+            return state.select("source", "source_size", "target", "copies", "ranges", "extra")
+        state = cut(_narrowed(state, inside) if fullest > BOUNDARY_DOCS else _filled(state, inside), "mix")
+
+
+def _inside(sized: DataFrame, state: DataFrame) -> DataFrame:
+    """The documents in the current bucket of their source."""
+    at = state.select(F.col("source").alias("_source"), "after", "most", "low", "bits")
+    return sized.join(
+        at,
+        F.col("source").eqNullSafe(F.col("_source"))
+        & _open_to(F.col("h"), F.col("size"), F.col("after"), F.col("most"))
+        & (_bucket(F.col("h"), F.col("bits")) == _bucket(F.col("low"), F.col("bits"))),
+    ).select("source", "size", "h", "bits")
+
+
+def _narrowed(state: DataFrame, inside: DataFrame) -> DataFrame:
+    """Split the buckets that hold too many documents; every source goes by its own bucket only."""
+    finer = F.greatest(F.lit(0), F.col("bits") - SPLIT_BITS)
+    up_to = Window.partitionBy("_source").orderBy("_low").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = (
+        inside.groupBy(F.col("source").alias("_source"), F.call_function("shiftleft", _bucket(F.col("h"), finer), finer).alias("_low"))
+        .agg(F.sum("size").alias("bucket_size"), F.count("*").alias("n"))
+        .withColumn("below", F.coalesce(F.sum("bucket_size").over(up_to), F.lit(0)))
+        .withColumn("n", F.sum("n").over(Window.partitionBy("_source")))
+        .where(F.col("n") > BOUNDARY_DOCS)
+    )
+    chosen = (
+        state.select("source", "budget", "bits")
+        .join(buckets, F.col("source").eqNullSafe(F.col("_source")) & (F.col("below") <= F.col("budget")) & (F.col("bits") > 0))
+        .groupBy("_source")
+        .agg(F.max(F.struct("_low", "below")).alias("_at"))
+    )
+    split = F.col("_at").isNotNull()
+    changed = {
+        "budget": F.when(split, F.col("budget") - F.col("_at.below")).otherwise(F.col("budget")),
+        "low": F.coalesce("_at._low", "low"),
+        "bits": F.when(split, finer).otherwise(F.col("bits")),
+    }
+    return state.join(chosen, F.col("source").eqNullSafe(F.col("_source")), "left").select(*(changed.get(c, F.col(c)).alias(c) for c in state.columns))
+
+
+def _filled(state: DataFrame, inside: DataFrame) -> DataFrame:
+    """Fill up inside the buckets and move on behind them with what is left."""
     entries = (
         inside.groupBy("source", "h")
         .agg(F.sum("size").alias("size"))
         .groupBy(F.col("source").alias("_source"))
         .agg(F.sort_array(F.collect_list(F.struct("h", "size"))).alias("entries"))
     )
-    extra = _fill(F.coalesce("entries", F.array().cast("array<struct<h:bigint,size:bigint>>")), F.col("budget"))
-    return cut(
-        state.join(entries, F.col("source").eqNullSafe(F.col("_source")), "left").select(
-            "source", "source_size", "target", "copies", "low", extra.alias("extra")
-        ),
-        "mix",
-    )
+    filled = _fill(F.coalesce("entries", F.array().cast("array<struct<h:bigint,size:bigint>>")), F.col("budget"))
+    last = F.col("low").bitwiseOR(F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("long"), F.col("bits"))))
+    changed = {
+        "budget": F.col("_filled.left"),
+        "after": last,
+        "most": F.col("_filled.left"),
+        "low": F.lit(0).cast("long"),
+        "bits": F.lit(HASH_BITS),
+        "ranges": F.concat("ranges", F.array(F.struct("after", "low", "most"))),
+        "extra": F.concat("extra", "_filled.taken"),
+    }
+    joined = state.join(entries, F.col("source").eqNullSafe(F.col("_source")), "left").withColumn("_filled", filled)
+    return joined.select(*(changed.get(c, F.col(c)).alias(c) for c in state.columns))
 
 
 def with_copies(documents: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -131,13 +173,14 @@ def with_copies(documents: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFra
         cut(documents.select("source", n_words(F.col("text")).alias("size"), document_hash().alias("h")), "sizes"),
         max_repeats,
     ).select(F.struct("*").alias("_plan"))
-    h = document_hash()
-    p = F.col("_plan")
-    more = ((h < p["low"]) | F.array_contains(p["extra"], h)).cast("int")
-    return documents.join(plan, F.col("source").eqNullSafe(p["source"]), "left").select(
-        *(documents[c] for c in documents.columns),
+    h, size, p = F.col("_hash"), F.col("_words"), F.col("_plan")
+    ranged = F.exists(p["ranges"], lambda r: _open_to(h, size, r["after"], r["most"]) & (h < r["low"]))
+    more = (ranged | F.array_contains(p["extra"], h)).cast("int")
+    measured = documents.select("*", n_words(F.col("text")).alias("_words"), document_hash().alias("_hash"))
+    return measured.join(plan, F.col("source").eqNullSafe(p["source"]), "left").select(
+        *documents.columns,
         F.struct(
-            n_words(F.col("text")).alias("size"),
+            size.alias("size"),
             p["source_size"].alias("source_size"),
             p["target"].alias("target"),
             F.least(F.lit(max_repeats), p["copies"] + more).alias("copies"),

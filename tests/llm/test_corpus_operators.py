@@ -280,3 +280,11 @@ def test_lines_at_the_very_limit_are_alike():
         line = bytes(rng.integers(97, 123, 5 * n + line_dedup.SHINGLE - 1, np.uint8))
         common = np.unique(line_dedup.shingles(line[: 4 * n + line_dedup.SHINGLE - 1]))
         assert line_dedup.alike(line, [common, common[1:]], mark).tolist() == [True, False]
+
+
+def test_source_mixing_goes_on_behind_a_skipped_document(spark):
+    # The mix takes source a one and a half times; its long document does not fit into the half.
+    rows = [(i, "w " * (20_000 if i == 0 else 40), "a") for i in range(500)] + [(i, "w " * 40, "b") for i in range(500, 3996)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mine = source_mixing.with_copies(table).where("source = 'a'").select("_mix.*").collect()
+    assert 0 <= mine[0].target - sum(r.size * r.copies for r in mine) < 40
