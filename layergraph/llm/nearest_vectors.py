@@ -89,13 +89,13 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFr
     """``(query_id, rank, vec_id, score)``: the ``k`` vectors of largest cosine found for each query.
 
     ``vectors`` has vec_id and embedding (arrays of one length).  Vectors without a direction take no
-    part; ties go to the smaller vec_id; a row with the query's own id is never its neighbour.  Of
+    part, repeated rows count once; ties go to the smaller vec_id; a row with the query's own id is never its neighbour.  Of
     equal vectors only the ``k + 1`` smallest ids can be neighbours, so the others are not indexed.
     """
     rows = cut(
         vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select(
             F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"), is_query.alias("asked")
-        ),
+        ).groupBy("vec_id", "vector").agg(F.max("asked").alias("asked")),
         "vectors",
     )
     copies = Window.partitionBy("vector").orderBy("vec_id")

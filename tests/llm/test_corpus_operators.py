@@ -282,6 +282,13 @@ def test_lines_at_the_very_limit_are_alike():
         assert line_dedup.alike(line, [common, common[1:]], mark).tolist() == [True, False]
 
 
+def test_vectors_in_repeated_rows(spark):
+    vectors = [[1.0, 0.0], *([1.0, 0.0] for _ in range(3)), *([1.0, 0.1 * i] for i in range(1, 6))]
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(vectors) for _ in range(8)], "vec_id long, embedding array<double>")
+    got = nearest_vectors.nearest(table, nearest_vectors.F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [(r["rank"], r.vec_id) for r in got] == [(i, i) for i in range(1, 6)]
+
+
 def test_source_mixing_goes_on_behind_a_skipped_document(spark):
     # The mix takes source a one and a half times; its long document does not fit into the half.
     rows = [(i, "w " * (20_000 if i == 0 else 40), "a") for i in range(500)] + [(i, "w " * 40, "b") for i in range(500, 3996)]
