@@ -151,6 +151,15 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
+def _with_mean(evidence: np.ndarray, mean: float) -> np.ndarray:
+    """Probabilities in the order of the evidence that have the given mean."""
+    low, high = -60.0, 60.0
+    for _ in range(40):
+        shift = (low + high) / 2
+        low, high = (low, shift) if _sigmoid(evidence + shift).sum() > mean * len(evidence) else (shift, high)
+    return _sigmoid(evidence + shift)
+
+
 class LabelModel(NamedTuple):
     """What the label model found: accuracy and independence (1: repeats no other) of each voter, and each text's probability."""
 
@@ -162,29 +171,31 @@ class LabelModel(NamedTuple):
 def label_model(votes: np.ndarray, rated: np.ndarray, rounds: int = 20) -> LabelModel:
     """Estimate accuracies, correlations and true labels together by expectation maximisation.
 
-    ``votes[i, v]`` is 1 where voter v calls text i toxic.  A voter's accuracy is the share of toxic
-    texts among those it votes on; one that is silent says nothing.  Votes that agree more often than
-    the true labels explain come from correlated voters, which share their weight.
+    ``votes[i, v]`` is 1 where voter v calls text i toxic; silence says nothing, since toxic texts of
+    one language say nothing that voters of another know.  Ratings vote both ways, and their share of
+    toxic texts is taken as the true one.  A voter is accurate as far as it speaks up on toxic texts
+    more often than on others.  Votes that agree more often than the true labels explain come from
+    correlated voters, which share their weight.
     """
-    n, size = votes.shape
-    independence = np.ones(size)
     toxic = np.where(rated, 0.9, 0.05)
-    accuracy = np.full(size, 0.5)
+    prior = (rated.sum() + 1) / (len(rated) + 20)
+    independence = np.ones(votes.shape[1])
     for _ in range(rounds):
-        prior = (toxic.sum() + 1) / (n + 20)
-        accuracy = (votes.T @ toxic + 2 * prior) / (votes.sum(axis=0) + 2)
+        other = 1 - toxic
+        in_toxic = (votes.T @ toxic + prior) / (toxic.sum() + 1)
+        in_other = (votes.T @ other + prior) / (other.sum() + 1)
         hit = (toxic[rated].sum() + 1) / (toxic.sum() + 2)
-        miss = ((1 - toxic)[rated].sum() + 1) / ((1 - toxic).sum() + 20)
+        miss = (other[rated].sum() + 1) / (other.sum() + 20)
         rating = np.where(rated, np.log(hit / miss), np.log((1 - hit) / (1 - miss)))
-        evidence = votes @ (independence * (_logit(accuracy) - _logit(prior)))
-        toxic = _sigmoid(_logit(prior) + evidence + rating)
-        in_toxic = (votes.T @ toxic) / max(toxic.sum(), 1e-9)
-        in_other = (votes.T @ (1 - toxic)) / max((1 - toxic).sum(), 1e-9)
-        rest = votes - np.outer(toxic, in_toxic) - np.outer(1 - toxic, in_other)
+        toxic = _with_mean(rating + votes @ (independence * np.log(in_toxic / in_other)), prior)
+        other = 1 - toxic
+        shared = (votes.T @ toxic) / (toxic.sum() + 1e-9), (votes.T @ other) / (other.sum() + 1e-9)
+        rest = votes - np.outer(toxic, shared[0]) - np.outer(other, shared[1])
         spread = np.sqrt((rest * rest).sum(axis=0)) + 1e-9
         correlation = np.maximum(rest.T @ rest / np.outer(spread, spread), 0)
         np.fill_diagonal(correlation, 1)
         independence = 1 / correlation.sum(axis=1)
+    accuracy = in_toxic * prior / (in_toxic * prior + in_other * (1 - prior))
     return LabelModel(accuracy, independence, toxic)
 
 
@@ -193,7 +204,7 @@ def features(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.column_stack([np.log1p(counts), np.log1p(sizes), np.ones(len(sizes))])
 
 
-def fit_linear(x: np.ndarray, labels: np.ndarray, penalty: float = 1.0, rounds: int = 25) -> np.ndarray:
+def fit_linear(x: np.ndarray, labels: np.ndarray, penalty: float = 0.1, rounds: int = 25) -> np.ndarray:
     """Weights of a logistic regression on labels between 0 and 1, by Newton's method.
 
     What the labels do not decide stays at the first guess: few texts are toxic, those with several
@@ -201,12 +212,21 @@ def fit_linear(x: np.ndarray, labels: np.ndarray, penalty: float = 1.0, rounds:
     """
     guess = np.zeros(x.shape[1])
     guess[-2 - len(INSULTS) : -2], guess[-1] = 3.0, -3.0
-    weights, shrink = guess, np.full(x.shape[1], penalty)
+    weights, shrink = np.zeros(x.shape[1]), np.full(x.shape[1], penalty)
     shrink[-2:] = 1e-3
+
+    def loss(w: np.ndarray) -> float:
+        z = x @ w
+        return float((np.logaddexp(0, z) - labels * z).sum() + (shrink * (w - guess) ** 2).sum() / 2)
+
     for _ in range(rounds):
         p = _sigmoid(x @ weights)
         curve = (x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(shrink)
-        weights = weights - np.linalg.solve(curve, x.T @ (p - labels) + shrink * (weights - guess))
+        step = np.linalg.solve(curve, x.T @ (p - labels) + shrink * (weights - guess))
+        best = loss(weights)
+        while loss(weights - step) > best and np.abs(step).max() > 1e-9:
+            step /= 2
+        weights = weights - step
     return weights
 
 
