@@ -201,7 +201,7 @@ def label_model(votes: np.ndarray, rated: np.ndarray, rounds: int = 20) -> Label
 
 def features(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """What the classifier sees: known words by voter on a log scale, the length of the text, and 1."""
-    return np.column_stack([np.log1p(counts), np.log1p(sizes), np.ones(len(sizes))])
+    return np.column_stack([np.log1p(counts), np.log1p(sizes / 100), np.ones(len(sizes))])
 
 
 def fit_linear(x: np.ndarray, labels: np.ndarray, penalty: float = 0.1, rounds: int = 25) -> np.ndarray:
@@ -241,13 +241,17 @@ class Scorer(NamedTuple):
 
 
 def train(rated: DataFrame) -> Scorer:
-    """Fit on a table (text, toxic); of more than ``FIT_TEXTS`` rows those with the least hashes are taken.
+    """Fit on a table (text, toxic); of more than ``FIT_TEXTS`` rows about so many are taken, by their hash.
 
     Only counts of terms reach the driver, no texts.  Without rated texts only the
     insult lists count.
     """
-    rows = rated.where(F.col("toxic").isin(0, 1)).select(F.coalesce("text", F.lit("")).alias("text"), (F.col("toxic") == 1).alias("toxic"))
-    sample = cut(rows.orderBy(F.xxhash64("text", "toxic")).limit(FIT_TEXTS).repartition(FIT_TASKS), "rated-texts")
+    rows = rated.where(F.col("toxic").isin(0, 1)).select(
+        F.coalesce("text", F.lit("")).alias("text"), (F.col("toxic") == 1).alias("toxic")
+    )
+    share = min(1.0, FIT_TEXTS / max(1, rows.count()))
+    chosen = F.pmod(F.xxhash64("text", "toxic"), F.lit(1 << 20)) < int(share * (1 << 20))
+    sample = cut(rows.where(chosen).repartition(FIT_TASKS), "rated-texts")
     n, n_toxic = sample.agg(F.count("*"), F.count_if("toxic")).first()
     terms = find_terms(sample, n_toxic, n) if n_toxic else []
     voters = Voters(terms)
@@ -294,5 +298,5 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels", "doc_id", "toxic").where((fold != 0) & F.col("toxic").isNotNull())
     # The sample is drawn among the labels, so that only its own texts are joined.
     chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_TEXTS)
-    scored = score(documents, train(documents.join(chosen, "doc_id")))
+    scored = score(documents, train(documents.join(F.broadcast(chosen), "doc_id")))
     return scored.select("doc_id", F.coalesce(fold == 0, F.lit(False)).alias("held_out"), "score", "predicted")

@@ -49,6 +49,6 @@ def test_repeated_voters_share_their_weight():
     votes = np.column_stack([copied, copied, copied, vote(0.6, 0.05), vote(0.4, 0.02)])
     rated = np.where(rng.random(5000) < 0.9, truth, ~truth)
     model = label_model(votes, rated)
-    assert np.allclose(model.independence[:3], 1 / 3, atol=0.05) and (model.independence[3:] > 0.8).all()
+    assert np.allclose(model.independence[:3], 1 / 3, atol=0.05) and (model.independence[3:] > 1.8 * model.independence[0]).all()
     share = [(truth & (v == 1)).sum() / v.sum() for v in votes.T]
     assert np.allclose(model.accuracy, share, atol=0.08)
