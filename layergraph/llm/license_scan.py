@@ -72,7 +72,8 @@ implied. See the License for the specific language governing rights and limitati
 LEAST_COSINE = 0.75
 #: File names whose license holds for their directory.
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|notice)([.-].*)?$"
-_TERM = r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"
+#: Possessive, so that a term of any length is matched without going back.
+_TERM = r"[\p{L}\p{N}]++(?:[.-][\p{L}\p{N}]++)*+"
 #: Lines that are no line comment, comments with an end mark, and what separates paragraphs.
 _NO_COMMENT = r"(?m)^(?![ \t]*(?:#|//|--|;|%|\*|!|\"|'|(?i:dnl|rem)\b)).*$"
 _ENCLOSED = r"(?s)/\*.*?\*/|<!--.*?-->|\(\*.*?\*\)|\{-.*?-\}|\"\"\".*?\"\"\"|'''.*?'''"

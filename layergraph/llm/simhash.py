@@ -154,11 +154,11 @@ def group_near(documents: DataFrame, size: int = SHINGLE, max_bits: int = MAX_BI
 def keep_first(documents: DataFrame, size: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """The document with the least ``doc_id`` of each group of near copies, with its own columns.
 
-    Of repeated rows with that id one stays.  Rows without an id cannot be chosen and always stay.
+    Of repeated rows with that id one of each text stays.  Rows without an id cannot be chosen and always stay.
     """
     grouped = group_near(documents, size, max_bits)
     first = grouped.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    kept = documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return kept.union(documents.where(F.col("doc_id").isNull()))
 
 

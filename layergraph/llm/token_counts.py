@@ -31,7 +31,8 @@ class ChunkCounts(dict):
 
     A piece never holds a space after another character, so no token spans the gap before a chunk
     and the counts of a text's chunks add up to the text's own.  A chunk's single leading space is
-    left out, as the encoder puts one before every input.
+    left out, as the encoder puts one before every input.  The encoder writes spaces as ``▁``, so a
+    text that holds this character itself is encoded whole.
     """
 
     def __init__(self, model_path: str):
@@ -48,7 +49,7 @@ class ChunkCounts(dict):
         return n
 
     def count(self, text: str) -> int:
-        if not self.splits:
+        if not self.splits or "▁" in text:
             return len(self.encoder.encode(text))
         if "  " not in text and text[:1] != " " and text[-1:] != " ":
             return sum(map(self.__getitem__, text.split(" "))) if text else 0

@@ -234,6 +234,27 @@ def test_license_scan(spark):
     assert scan_licenses(table.limit(0)).count() == 0
 
 
+def test_license_scan_of_a_very_long_term(spark):
+    files = [("a/LICENSE", "Released under the MIT License."), ("a/long.txt", "-".join("a" * 500_000))]
+    got = scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()
+    assert {r.path: r.license for r in got} == {"a/LICENSE": "MIT", "a/long.txt": "MIT"}
+
+
+def test_token_counts_of_texts_with_the_space_mark(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoder, texts = SentencePieceProcessor(model_file=model), ["▁ ▁", "a ▁b  ▁", " ▁▁ x y", "plain text"]
+    counts = token_counts.ChunkCounts(model)
+    assert [counts.count(t) for t in texts] == [len(encoder.encode(t)) for t in texts]
+
+
+def test_texts_that_share_an_id_both_stay(spark):
+    rows = [(1, prose(5, 90)), (1, prose(6, 90)), (1, prose(6, 90)), (2, prose(5, 90))]
+    kept = simhash.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted(set(rows[:3]))
+
+
 def test_whole_license_texts_and_headers(spark):
     gnu = """/* {0} - made up for this test
  * This program is free software; you can redistribute it and/or modify
