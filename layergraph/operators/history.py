@@ -30,6 +30,7 @@ from layergraph.operators.lineage import (
     broadcast_if_small,
     nearest_ancestor,
 )
+from layergraph.operators.publish import layer_bucket
 
 VALID_OPS = ("add", "remove")
 VALID_KINDS = ("node", "value")
@@ -153,9 +154,14 @@ def stack_frame(spark, stack: Sequence[tuple[str, int]]) -> DataFrame:
 
 
 def stack_ops(ops: DataFrame, stack: Sequence[tuple[str, int]]) -> DataFrame:
-    """Valid operations of the layers of one stack.  The id list goes into the Parquet scan."""
+    """Valid operations of the layers of one stack.
+
+    The id list goes into the Parquet scan; in a written store it also chooses the buckets to open.
+    """
     ids = [layer for layer, _ in stack]
     scoped = ops.where(F.col("layer_id").isin(ids)) if ids else ops.where(F.lit(False))
+    if ids and "layer_bucket" in ops.columns:
+        scoped = scoped.where(F.col("layer_bucket").isin([layer_bucket(F.lit(layer)) for layer in ids]))
     return valid_ops(scoped, stack_frame(ops.sparkSession, stack), len(stack))
 
 

@@ -3,7 +3,7 @@
 Layout of an output store (all Parquet):
 
 * ``changes``     kept changes with the ``run_id`` that wrote them, partitioned by a hash
-                  bucket of ``layer_id`` (``layer_bucket``) and sorted by ``layer_id`` inside
+                  bucket of ``layer_id`` (``layer_bucket``) and sorted by layer and subject inside
                   each file, so reading one layer opens one bucket and skips row groups by
                   their min/max statistics;
 * ``layers``      one row per *published* layer, with the ``run_id`` that published it;
@@ -68,7 +68,7 @@ def publish(changes: DataFrame, layers: DataFrame, store: str) -> DataFrame:
             layer_bucket(F.col("layer_id")).alias("layer_bucket"),
         )
         .hint("rebalance", "layer_bucket")
-        .sortWithinPartitions("layer_bucket", "layer_id")
+        .sortWithinPartitions("layer_bucket", "layer_id", "subject")
         .write.mode("append")
         .partitionBy("layer_bucket")
         .parquet(f"{store}/changes")

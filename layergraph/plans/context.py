@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from layergraph.operators import history
 from layergraph.operators.lineage import ChainLayout, Lineage, build_lineage, chain_layout
-from layergraph.sources.tables import StoreTables
+from layergraph.sources.written import open_store
 
 
 #: The latest registry of each application and store folder, with the state of its commit files.
@@ -43,10 +43,15 @@ def _file_states(spark: SparkSession, files: list[str]) -> tuple:
 class StoreJob:
     """Lazily built lineage, layout and kept changes of one store folder."""
 
-    def __init__(self, spark: SparkSession, root: str, overrides: Mapping[str, str] | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, overrides: Mapping[str, str] | None = None, layer: str | None = None
+    ):
+        """A job on the raw or written store in ``root``; ``layer`` takes the place of the target layer."""
         self.spark = spark
         self.root = root
-        self.tables = StoreTables(spark, root, dict(overrides or {}))
+        self.tables = open_store(spark, root, overrides)
+        if layer is not None:
+            self.target = layer
         key = (spark.sparkContext.applicationId, root)
         files = _file_states(spark, self.commits().inputFiles())
         if key not in _REGISTRIES or _REGISTRIES[key][0] != files:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from layergraph import TRIPLE
 from layergraph.operators import patterns
 from layergraph.operators.algebra import stack_changes
+from layergraph.plans.changes import commit_changes, output_store
 from layergraph.plans.context import StoreJob
 from layergraph.plans.store_sql import with_store
 
@@ -28,12 +29,35 @@ def _top_sql(source: str, cols: str) -> str:
     return f"(SELECT {cols} FROM {source} GROUP BY ALL ORDER BY count(*) DESC, {cols} LIMIT 1)"
 
 
-def snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """All triples visible in the target layer, its whole ancestry applied."""
-    job = StoreJob(spark, root)
+def snapshot(spark: SparkSession, root: str, layer: str | None = None) -> DataFrame:
+    """All triples visible in a layer (the target layer unless given), its whole ancestry applied."""
+    job = StoreJob(spark, root, layer=layer)
     return job.snapshot(job.target)
 
 
+def pattern(
+    spark: SparkSession,
+    root: str,
+    layer: str | None = None,
+    subject: str | None = None,
+    predicate: str | None = None,
+    object_kind: str | None = None,
+    obj: str | None = None,
+) -> DataFrame:
+    """Visible triples of a layer (the target layer unless given) that have all the given terms."""
+    return patterns.match(snapshot(spark, root, layer), subject, predicate, object_kind, obj)
+
+
+def committed_snapshot(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The target layer's triples as read from a store that its whole history was committed to.
+
+    Only the buckets that hold layers of the target's ancestry are opened.
+    """
+    store = output_store(spark, out, "committed-store")
+    commit_changes(spark, root, store)
+    return snapshot(spark, store)
+
+
 SNAPSHOT_SQL = with_store("SELECT * FROM target_state")
 
 
