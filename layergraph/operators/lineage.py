@@ -272,3 +272,18 @@ def euler_intervals(lineage: Lineage) -> DataFrame:
     return tin.join(sizes, "layer_id").select(
         "layer_id", F.col("tin").cast("long"), (F.col("tin") + F.col("size") - 1).cast("long").alias("tout")
     )
+
+
+def sum_over_ancestry(values: DataFrame, columns: Sequence[str], layout: ChainLayout) -> DataFrame:
+    """layer_id and, for every valid layer, the sums of ``columns`` over its ancestry and itself.
+
+    ``values`` has at most one row per layer; layers without one count as 0.  Running sums along each
+    chain are read where the layer's ancestry leaves the chain, so a layer meets a few chains and
+    never all its ancestors.
+    """
+    filled = [F.coalesce(c, F.lit(0)).alias(c) for c in columns]
+    own = cut(layout.layers.join(values, "layer_id", "left").select("layer_id", "chain_id", "depth", *filled), "own-values")
+    along = Window.partitionBy("chain_id").orderBy("depth")
+    prefixes = own.select(F.col("chain_id").alias("probe_chain"), F.col("depth").alias("probe_pos"), *(F.sum(c).over(along).alias(c) for c in columns))
+    above = layout.probes.join(prefixes, ["probe_chain", "probe_pos"]).select("layer_id", *columns)
+    return own.select("layer_id", *columns).unionByName(above).groupBy("layer_id").agg(*(F.sum(c).alias(c) for c in columns))

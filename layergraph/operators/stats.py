@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layergraph.operators.lineage import ChainLayout, Lineage, nearest_ancestor
+from layergraph.operators.lineage import ChainLayout, Lineage, nearest_ancestor, sum_over_ancestry
 
 HLL_LG_K = 14
 
@@ -35,17 +35,14 @@ def change_counts(changes: DataFrame, lineage: Lineage) -> DataFrame:
     )
 
 
-def total_counts(changes: DataFrame, lineage: Lineage) -> DataFrame:
+def total_counts(changes: DataFrame, lineage: Lineage, layout: ChainLayout) -> DataFrame:
     """layer_id, total_additions, total_removals, triples over every valid layer's stack."""
-    own = change_counts(changes, lineage)
-    per = lineage.closure.join(own.withColumnRenamed("layer_id", "ancestor_id"), "ancestor_id").groupBy(
-        "layer_id"
-    ).agg(F.sum("additions").alias("total_additions"), F.sum("removals").alias("total_removals"))
-    return per.select(
+    totals = sum_over_ancestry(change_counts(changes, lineage), ["additions", "removals"], layout)
+    return totals.select(
         "layer_id",
-        F.col("total_additions").cast("long"),
-        F.col("total_removals").cast("long"),
-        (F.col("total_additions") - F.col("total_removals")).cast("long").alias("triples"),
+        F.col("additions").alias("total_additions"),
+        F.col("removals").alias("total_removals"),
+        (F.col("additions") - F.col("removals")).alias("triples"),
     )
 
 
@@ -67,16 +64,7 @@ def known_counts(terms: DataFrame, keys: list[str], lineage: Lineage, layout: Ch
     rows = terms.withColumn("one", F.lit(0).cast("long"))
     near = nearest_ancestor(rows, keys, "one", layout, radix=1)
     firsts = near.where(F.col("found_depth").isNull()).groupBy("layer_id").agg(F.count("*").alias("firsts"))
-    per = (
-        lineage.closure.join(firsts.withColumnRenamed("layer_id", "ancestor_id"), "ancestor_id")
-        .groupBy("layer_id")
-        .agg(F.sum("firsts").alias("n"))
-    )
-    return (
-        lineage.small_layers("layer_id")
-        .join(per, "layer_id", "left")
-        .select("layer_id", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
-    )
+    return sum_over_ancestry(firsts, ["firsts"], layout).withColumnRenamed("firsts", "n")
 
 
 def approx_known_counts(terms: DataFrame, lineage: Lineage, lg_k: int = HLL_LG_K) -> DataFrame:

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layergraph import TRIPLE
-from layergraph.operators import algebra, checkpoints, publish
+from layergraph.operators import algebra, checkpoints, publish, states
 from layergraph.plans.context import StoreJob
 from layergraph.plans.store_sql import with_store
-from layergraph.session import scratch_path
+from layergraph.session import cut, scratch_path
 
 
 def diff_layers(spark: SparkSession, root: str) -> DataFrame:
@@ -62,6 +62,25 @@ LAYERS_EQUAL_SQL = with_store(
 )
 
 
+def equal_states(spark: SparkSession, root: str) -> DataFrame:
+    """For every valid layer the first layer that shows the same triples, and how many do."""
+    job = StoreJob(spark, root)
+    return states.equal_states(cut(job.changes(), "changes"), job.lineage, job.layout)
+
+
+EQUAL_STATES_SQL = with_store(
+    """, states AS (
+  SELECT v.layer_id, count(s.subject) AS triples,
+         list((s.subject, s.predicate, s.object_kind, s.object)
+              ORDER BY s.subject, s.predicate, s.object_kind, s.object) AS state
+  FROM valid_layers v LEFT JOIN visible s ON s.at_layer = v.layer_id GROUP BY v.layer_id
+)
+SELECT layer_id, min(layer_id) OVER same AS same_as, count(*) OVER same AS layers, triples
+FROM states WINDOW same AS (PARTITION BY state)
+"""
+)
+
+
 def net_changes(spark: SparkSession, root: str) -> DataFrame:
     """Net effect of the layers above the target's ancestor up to the target."""
     job = StoreJob(spark, root)

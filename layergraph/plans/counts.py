@@ -26,7 +26,7 @@ LAYER_CHANGE_COUNTS_SQL = with_store(
 def layer_total_counts(spark: SparkSession, root: str) -> DataFrame:
     """Additions, removals and visible triples over every valid layer's stack."""
     job = StoreJob(spark, root)
-    return stats.total_counts(job.changes(), job.lineage)
+    return stats.total_counts(job.changes(), job.lineage, job.layout)
 
 
 LAYER_TOTAL_COUNTS_SQL = with_store(

@@ -201,7 +201,7 @@ def graph_version_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Triples held by each existing graph at each version since its last create."""
     job = StoreJob(spark, root)
     at = heads.heads_at_versions(_audit(job))
-    sizes = total_counts(job.changes(), job.lineage).select("layer_id", "triples")
+    sizes = total_counts(job.changes(), job.lineage, job.layout).select("layer_id", "triples")
     return at.join(sizes, "layer_id").select("store", "graph", "version", "layer_id", "triples")
 
 

@@ -125,7 +125,7 @@ def compact_store(spark: SparkSession, root: str, out: str | None = None) -> Dat
     written = publish.published_changes(spark, store, layers.schema)
     triples = written.groupBy("layer_id").agg(F.count("*").alias("triples"))
     terms = added_terms(written).groupBy("layer_id").agg(F.count("*").alias("nodes_and_values"))
-    history = total_counts(changes, job.lineage).join(job.lineage.layers.select("layer_id", "depth"), "layer_id").select(
+    history = total_counts(changes, job.lineage, job.layout).join(job.lineage.layers.select("layer_id", "depth"), "layer_id").select(
         F.col("layer_id").alias("old_head"), F.col("depth").alias("old_layers"),
         (F.col("total_additions") + F.col("total_removals")).alias("old_changes"),
     )

@@ -53,6 +53,12 @@ class StoreTables:
     def csv_files(self, columns: Sequence[str] | None = None) -> DataFrame:
         return self._read("csv_files", columns)
 
+    def csv_uploads(self) -> DataFrame:
+        return self._read("csv_uploads", None)
+
+    def csv_pieces(self) -> DataFrame:
+        return self._read("csv_pieces", ["upload_id", "byte_offset", "content"])
+
     def pack_entries(self) -> DataFrame:
         return self._read("pack_entries", ["bundle_id", "layer_id", "parent_id"])
 
