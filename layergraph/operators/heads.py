@@ -21,6 +21,7 @@ tests use pre-order intervals of the layer forest (:func:`euler_intervals`), two
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -35,65 +36,70 @@ AUDIT_SCHEMA = (
 )
 
 
-def _replay_fold():
-    """The fold as a closure, so it is shipped to executors by value (no package import there)."""
-
-    def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key = None
-        exists, head, head_tin, head_tout, version, epoch = False, None, None, None, 0, 0
-        pending: dict | None = None
-        for pdf in batches:
-            out: list[dict] = []
-            for row in pdf.itertuples(index=False):
-                this = (row.store, row.graph)
-                if this != key:
-                    if pending is not None:
-                        pending["last"] = True
-                    key = this
-                    exists, head, head_tin, head_tout, version, epoch = False, None, None, None, 0, 0
+class HeadState(NamedTuple):
+    """A graph after some of its events; ``tin`` and ``tout`` are the head's pre-order interval."""
+
+    exists: bool = False
+    head: str | None = None
+    tin: int | None = None
+    tout: int | None = None
+    version: int = 0
+
+
+def judge(
+    state: HeadState, event: str, layer_id: str | None, tin: int | None, tout: int | None, expected: int | None
+) -> tuple[str, str | None, HeadState]:
+    """Outcome and move of one event, and the graph after it.  ``tin`` is None unless the layer is valid."""
+    if event == "create":
+        return ("exists", None, state) if state.exists else ("applied", None, HeadState(exists=True))
+    if event == "delete":
+        return ("applied", None, HeadState()) if state.exists else ("absent", None, state)
+    if event not in ("set", "force_set"):
+        return "bad_event", None, state
+    if not state.exists:
+        return "absent", None, state
+    if layer_id is None or tin is None:
+        return "unknown_layer", None, state
+    if expected is not None and expected != state.version:
+        return "wrong_version", None, state
+    under = state.head is not None and state.tin <= tin <= state.tout
+    if event == "set" and state.head is not None and (not under or layer_id == state.head):
+        return "not_descendant", None, state
+    move = "first" if state.head is None else "fast_forward" if under else "forced"
+    return "applied", move, HeadState(True, layer_id, tin, tout, state.version + 1)
+
+
+def whole(value) -> int | None:
+    """A number of a pandas row as int, or None if it is missing."""
+    return None if pd.isna(value) else int(value)
+
+
+def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    key, state, epoch, pending = None, HeadState(), 0, None
+    for pdf in batches:
+        out: list[dict] = []
+        for row in pdf.itertuples(index=False):
+            if (row.store, row.graph) != key:
                 if pending is not None:
-                    out.append(pending)
-                event = row.event
-                move = None
-                if event == "create":
-                    outcome = "exists" if exists else "applied"
-                    if not exists:
-                        exists, head, head_tin, head_tout, version, epoch = True, None, None, None, 0, epoch + 1
-                elif event == "delete":
-                    outcome = "applied" if exists else "absent"
-                    if exists:
-                        exists, head, head_tin, head_tout, version = False, None, None, None, 0
-                elif event in ("set", "force_set"):
-                    valid = row.layer_id is not None and not pd.isna(row.tin)
-                    expected = None if pd.isna(row.expected_version) else int(row.expected_version)
-                    under = valid and head is not None and head_tin <= row.tin <= head_tout
-                    if not exists:
-                        outcome = "absent"
-                    elif not valid:
-                        outcome = "unknown_layer"
-                    elif expected is not None and expected != version:
-                        outcome = "wrong_version"
-                    elif event == "set" and head is not None and (not under or row.layer_id == head):
-                        outcome = "not_descendant"
-                    else:
-                        outcome = "applied"
-                        move = "first" if head is None else ("fast_forward" if under else "forced")
-                        head, head_tin, head_tout, version = row.layer_id, row.tin, row.tout, version + 1
-                else:
-                    outcome = "bad_event"
-                pending = {
-                    "event_id": row.event_id, "store": row.store, "graph": row.graph, "seq": row.seq,
-                    "event": event, "layer_id": row.layer_id, "outcome": outcome, "move": move,
-                    "version": version if exists else None, "epoch": epoch, "exists_after": exists,
-                    "head_after": head, "last": False,
-                }
-            if out:
-                yield pd.DataFrame(out, columns=list(pending.keys()))
-        if pending is not None:
-            pending["last"] = True
-            yield pd.DataFrame([pending])
-
-    return _replay
+                    pending["last"] = True
+                key, state, epoch = (row.store, row.graph), HeadState(), 0
+            if pending is not None:
+                out.append(pending)
+            outcome, move, state = judge(
+                state, row.event, row.layer_id, whole(row.tin), whole(row.tout), whole(row.expected_version)
+            )
+            epoch += row.event == "create" and outcome == "applied"
+            pending = {
+                "event_id": row.event_id, "store": row.store, "graph": row.graph, "seq": row.seq,
+                "event": row.event, "layer_id": row.layer_id, "outcome": outcome, "move": move,
+                "version": state.version if state.exists else None, "epoch": epoch, "exists_after": state.exists,
+                "head_after": state.head, "last": False,
+            }
+        if out:
+            yield pd.DataFrame(out, columns=list(pending.keys()))
+    if pending is not None:
+        pending["last"] = True
+        yield pd.DataFrame([pending])
 
 
 def replay_heads(events: DataFrame, lineage: Lineage) -> DataFrame:
@@ -109,7 +115,7 @@ def replay_heads(events: DataFrame, lineage: Lineage) -> DataFrame:
         .repartition("store", "graph")
         .sortWithinPartitions("store", "graph", "seq", "event_id")
     )
-    return ordered.mapInPandas(_replay_fold(), AUDIT_SCHEMA).withColumn(
+    return ordered.mapInPandas(_replay, AUDIT_SCHEMA).withColumn(
         "version", F.col("version").cast("long")
     )
 
@@ -129,10 +135,10 @@ def heads_after(audit: DataFrame, last_seq: int | None = None) -> DataFrame:
     return states.select("store", "graph", F.col("state.head_after").alias("layer_id"))
 
 
-def heads_at_versions(audit: DataFrame) -> DataFrame:
-    """store, graph, version, layer_id of every applied set since each live graph's last create."""
+def heads_at_versions(audit: DataFrame, *more: str) -> DataFrame:
+    """store, graph, version, layer_id (and more columns) of every applied set since each live graph's last create."""
     live = final_states(audit).select("store", "graph", F.col("epoch").alias("live_epoch"))
     sets = audit.where(F.col("event").isin("set", "force_set") & (F.col("outcome") == "applied"))
     return sets.join(live, ["store", "graph"]).where(F.col("epoch") == F.col("live_epoch")).select(
-        "store", "graph", "version", "layer_id"
+        "store", "graph", "version", "layer_id", *more
     )

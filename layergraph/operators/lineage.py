@@ -197,10 +197,12 @@ def nearest_ancestor(
     layout: ChainLayout,
     radix: int,
     carry: Sequence[str] = (),
+    marks: DataFrame | None = None,
 ) -> DataFrame:
     """For each row (layer_id, *keys, value, *carry) find the same key at the nearest proper ancestor.
 
-    ``rows`` must hold at most one row per (layer_id, *keys) and ``0 <= value < radix``.
+    ``rows`` must hold at most one row per (layer_id, *keys) and ``0 <= value < radix``.  With
+    ``marks`` (of the same form), keys are looked for among those rows and ``rows`` needs no value.
     Returns layer_id, *keys, *carry, ``found_depth`` and ``found_value`` (both null when no
     proper ancestor has a row for the key).
 
@@ -212,7 +214,7 @@ def nearest_ancestor(
     """
     keys, carry = list(keys), list(carry)
     meta = broadcast_if_small(layout.layers, layout.n_layers)
-    marks = rows.select("layer_id", *keys, value).join(meta, "layer_id").select(
+    marks = (rows if marks is None else marks).select("layer_id", *keys, value).join(meta, "layer_id").select(
         F.col("chain_id").alias("chain"),
         F.col("depth").alias("pos"),
         *keys,

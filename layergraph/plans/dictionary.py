@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from layergraph import TRIPLE
 from layergraph.operators import dictionary as dic
+from layergraph.operators import encoding, publish
 from layergraph.operators.algebra import stack_changes
 from layergraph.plans.context import StoreJob
 from layergraph.plans.reads import most_frequent
 from layergraph.plans.store_sql import with_store
-from layergraph.session import cut
+from layergraph.session import cut, scratch_path
 
 
 def layer_dictionary(job: StoreJob, layer_id: str | None) -> DataFrame:
@@ -189,3 +190,51 @@ WHERE t.layer_id = (SELECT layer_id FROM target) AND t.is_add = {is_add}
 
 ID_ADDITIONS_SQL = _own_encoded_sql(1)
 ID_REMOVALS_SQL = _own_encoded_sql(0)
+
+
+def encode_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every layer's kept changes as integer triples, written with the terms that each layer is first to add.
+
+    The output folder holds ``terms`` (each layer's new terms with their ids) and ``triples``, and in
+    ``quarantine/differences`` the changes that do not come back when the written ids are decoded.
+    """
+    job, folder = StoreJob(spark, root), out or scratch_path(spark, "encoded-history")
+    changes = cut(job.changes(), "changes")
+    used = cut(encoding.used_terms(changes), "used-terms")
+    encoding.new_terms(used, job.layout).write.parquet(f"{folder}/terms")
+    terms = spark.read.parquet(f"{folder}/terms")
+    encoding.encode_changes(changes, cut(encoding.term_ids(used, terms, job.layout), "term-ids")).write.parquet(f"{folder}/triples")
+    coded = spark.read.parquet(f"{folder}/triples")
+    decoded = encoding.decode_changes(coded, terms, job.lineage, job.layout)
+    sides = changes.withColumn("side", F.lit(1)).unionByName(decoded.withColumn("side", F.lit(-1)))
+    differing = sides.groupBy("layer_id", "is_add", *TRIPLE).agg(F.sum("side").alias("side")).where("side <> 0")
+    publish.quarantine(differing, folder, "differences")
+    return coded
+
+
+ENCODE_HISTORY_SQL = with_store(
+    """
+, adds AS (
+  SELECT c.layer_id, c.ancestor_depth AS depth, k.subject, k.predicate, k.object_kind, k.object
+  FROM kept k JOIN closure c ON c.ancestor_id = k.layer_id WHERE k.is_add = 1
+),
+known AS (
+  SELECT layer_id, term_kind, term, min(depth) AS depth FROM (
+    SELECT layer_id, 'node' AS term_kind, subject AS term, depth FROM adds
+    UNION ALL SELECT layer_id, object_kind, object, depth FROM adds
+    UNION ALL SELECT layer_id, 'predicate', predicate, depth FROM adds
+  ) GROUP BY ALL
+),
+ids AS (
+  SELECT layer_id, term_kind, term, row_number() OVER (
+           PARTITION BY layer_id, term_kind = 'predicate'
+           ORDER BY depth, CASE WHEN term_kind = 'node' THEN 0 ELSE 1 END, term) AS id
+  FROM known
+)
+SELECT k.layer_id, k.is_add, s.id AS subject_id, p.id AS predicate_id, o.id AS object_id
+FROM kept k
+JOIN ids s ON s.layer_id = k.layer_id AND s.term_kind = 'node' AND s.term = k.subject
+JOIN ids p ON p.layer_id = k.layer_id AND p.term_kind = 'predicate' AND p.term = k.predicate
+JOIN ids o ON o.layer_id = k.layer_id AND o.term_kind = k.object_kind AND o.term = k.object
+"""
+)

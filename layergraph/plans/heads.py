@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layergraph import TRIPLE
-from layergraph.operators import algebra, heads, publish
+from layergraph.operators import algebra, heads, periods, publish
 from layergraph.operators.lineage import broadcast_if_small
+from layergraph.operators.periods import GRAPH
 from layergraph.operators.stats import total_counts
 from layergraph.plans.context import StoreJob
 from layergraph.plans.store_sql import with_store
@@ -197,6 +198,48 @@ SELECT CAST(0 AS TINYINT), * FROM
 )
 
 
+def triple_periods(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """From when to when each triple was visible in each live graph, in versions and in time.
+
+    The periods are written to the table ``periods`` of the output folder, in the order of graph and
+    subject, where :func:`layergraph.operators.periods.visible_in` asks for the state at any version.
+    """
+    job = StoreJob(spark, root)
+    audit = cut(_audit(job), "head-audit")
+    times = job.tables.head_events(["event_id", "event_ts"]).dropDuplicates(["event_id"])
+    versions = cut(heads.heads_at_versions(audit, "event_id").join(times, "event_id").drop("event_id"), "versions")
+    found = periods.triple_periods(job.changes(), versions, job.lineage)
+    folder = f"{out or scratch_path(spark, 'triple-periods')}/periods"
+    found.repartitionByRange(*GRAPH, "subject").sortWithinPartitions(*GRAPH, "subject").write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+TRIPLE_PERIODS_SQL = with_heads(
+    """
+, made AS (
+  SELECT a.store, a.graph, a.ver AS version, a.layer_id, e.event_ts
+  FROM audit a JOIN final f USING (store, graph)
+  JOIN (SELECT event_id, any_value(event_ts) AS event_ts FROM head_events GROUP BY event_id) e ON e.event_id = a.event_id
+  WHERE a.outcome = 'applied' AND a.event IN ('set', 'force_set') AND a.ep = f.ep
+),
+seen AS (
+  SELECT m.store, m.graph, m.version, s.subject, s.predicate, s.object_kind, s.object,
+         m.version - row_number() OVER (PARTITION BY m.store, m.graph, s.subject, s.predicate, s.object_kind, s.object
+                                        ORDER BY m.version) AS run
+  FROM made m JOIN visible s ON s.at_layer = m.layer_id
+),
+runs AS (
+  SELECT store, graph, subject, predicate, object_kind, object, min(version) AS lo, max(version) AS hi
+  FROM seen GROUP BY store, graph, subject, predicate, object_kind, object, run
+)
+SELECT r.store, r.graph, r.subject, r.predicate, r.object_kind, r.object, r.lo AS from_version,
+       CASE WHEN n.version IS NOT NULL THEN r.hi END AS to_version, b.event_ts AS valid_from, n.event_ts AS valid_to
+FROM runs r JOIN made b ON b.store = r.store AND b.graph = r.graph AND b.version = r.lo
+LEFT JOIN made n ON n.store = r.store AND n.graph = r.graph AND n.version = r.hi + 1
+"""
+)
+
+
 def graph_version_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Triples held by each existing graph at each version since its last create."""
     job = StoreJob(spark, root)

@@ -8,10 +8,13 @@ the same tables, so each job shares its reference SQL with that batch job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from layergraph.plans.changes import COMMIT_CHANGES_SQL
-from layergraph.plans.heads import GRAPH_VERSIONS_SQL, HEAD_SNAPSHOTS_SQL
-from layergraph.streaming import staged
+from layergraph.operators import publish
+from layergraph.plans.context import StoreJob
+from layergraph.plans.heads import GRAPH_VERSIONS_SQL, HEAD_MOVE_AUDIT_SQL, HEAD_SNAPSHOTS_SQL
+from layergraph.streaming import head_audit, staged
 
 
 def _path(root: str, table: str) -> str:
@@ -45,3 +48,18 @@ def stream_head_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 STREAM_HEAD_SNAPSHOTS_SQL = HEAD_SNAPSHOTS_SQL
+
+
+def stream_head_audit(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Every label event judged as it arrives; late events correct the verdicts after them.
+
+    Rejected events are written with their reason to ``quarantine/head_events`` in the stream's folder.
+    """
+    stream = head_audit.audit_stream(spark, _path(root, "head_events"), StoreJob(spark, root).lineage, folder)
+    verdicts = head_audit.read_verdicts(stream)
+    rejected = verdicts.where("outcome <> 'applied'").withColumnRenamed("outcome", "reason")
+    publish.quarantine(rejected.drop("move", "version"), stream.folder, "head_events")
+    return verdicts
+
+
+STREAM_HEAD_AUDIT_SQL = HEAD_MOVE_AUDIT_SQL
