@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layergraph.operators import patterns
+from layergraph.operators import cycles, patterns
+from layergraph.operators.paths import Path, connected, many, step
 from layergraph.plans.context import StoreJob
+from layergraph.plans.heads import head_states_of, with_heads
 from layergraph.plans.reads import most_frequent
 from layergraph.plans.store_sql import with_store
+from layergraph.session import cut
 
 
 def _top_pair(state: DataFrame, node_second: bool) -> tuple[str, str] | None:
@@ -164,3 +167,61 @@ bfs(node, hops) AS (
 SELECT node, CAST(min(hops) AS BIGINT) AS hops FROM bfs GROUP BY node
 """
 )
+
+
+#: The licenses of everything that a node is part of or cited by, at any distance.
+LICENSES_ABOVE = many(step("urn:v:partOf") | ~step("urn:v:cites")) / step("urn:v:license")
+
+
+def path_pattern(spark: SparkSession, root: str, path: Path = LICENSES_ABOVE) -> DataFrame:
+    """Pairs of nodes that a path of a given form connects, at the head of each live graph."""
+    rows = cut(head_states_of(StoreJob(spark, root)).drop("layer_id"), "head-states")
+    return connected(rows, path, ["store", "graph"])
+
+
+PATH_PATTERN_SQL = with_heads(
+    """
+, links AS (
+  SELECT f.store, f.graph, s.subject, s.predicate, s.object_kind, s.object FROM final f JOIN visible s ON s.at_layer = f.head
+),
+hops AS (
+  SELECT store, graph, subject AS a, object AS b FROM links WHERE object_kind = 'node' AND predicate = 'urn:v:partOf'
+  UNION SELECT store, graph, object, subject FROM links WHERE object_kind = 'node' AND predicate = 'urn:v:cites'
+),
+reach AS (
+  SELECT store, graph, subject AS a, subject AS b FROM links
+  UNION SELECT store, graph, object, object FROM links WHERE object_kind = 'node'
+  UNION SELECT r.store, r.graph, r.a, h.b FROM reach r JOIN hops h ON h.store = r.store AND h.graph = r.graph AND h.a = r.b
+)
+SELECT DISTINCT r.store, r.graph, r.a AS start, l.object AS "end"
+FROM reach r JOIN links l ON l.store = r.store AND l.graph = r.graph AND l.subject = r.b
+WHERE l.predicate = 'urn:v:license' AND l.object_kind = 'node'
+"""
+)
+
+
+def node_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """Neighbours, triangles and four-cycles of each node of all live graphs, taken as one network."""
+    rows = cut(head_states_of(StoreJob(spark, root)).select("subject", "object_kind", "object").distinct(), "network")
+    links = rows.where("object_kind = 'node'").select(F.col("subject").alias("a"), F.col("object").alias("b"))
+    nodes = rows.select(F.col("subject").alias("node")).union(links.select("b")).distinct()
+    return cycles.node_cycles(links, nodes)
+
+
+NODE_CYCLES_SQL = with_heads(
+    """
+, network AS (
+  SELECT s.subject, s.object_kind, s.object FROM final f JOIN visible s ON s.at_layer = f.head
+),
+nodes AS (SELECT subject AS node FROM network UNION SELECT object FROM network WHERE object_kind = 'node'),
+links AS (
+  SELECT subject AS a, object AS b FROM network WHERE object_kind = 'node' AND subject <> object
+  UNION SELECT object, subject FROM network WHERE object_kind = 'node' AND subject <> object
+),
+shared AS (SELECT x.a, y.b, count(*) AS n FROM links x JOIN links y ON y.a = x.b WHERE x.a <> y.b GROUP BY ALL)
+SELECT n.node, (SELECT count(*) FROM links l WHERE l.a = n.node) AS neighbours,
+       CAST(coalesce((SELECT sum(s.n) FROM shared s JOIN links l ON l.a = s.a AND l.b = s.b WHERE s.a = n.node), 0) // 2 AS BIGINT) AS triangles,
+       CAST(coalesce((SELECT sum(s.n * (s.n - 1) // 2) FROM shared s WHERE s.a = n.node), 0) AS BIGINT) AS squares
+FROM nodes n
+"""
+)
