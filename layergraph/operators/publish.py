@@ -27,6 +27,7 @@ no layer row names and are never read; the rerun writes the layer again under it
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,9 +62,15 @@ def publish(changes: DataFrame, layers: DataFrame, store: str) -> DataFrame:
     run_id = uuid.uuid4().hex
     done = published_layers(spark, store, _layer_schema(layers)).select("layer_id")
     todo = layers.join(done, "layer_id", "left_anti").withColumn("run_id", F.lit(run_id))
-    pending = changes.join(todo.select("layer_id"), "layer_id", "left_semi")
+    write_changes(changes.join(todo.select("layer_id"), "layer_id", "left_semi"), store, run_id)
+    todo.write.mode("append").parquet(f"{store}/layers")
+    return todo
+
+
+def write_changes(changes: DataFrame, store: str, run_id: str) -> None:
+    """Append changes under a run id; they count once a layer row names it."""
     (
-        pending.select(
+        changes.select(
             "is_add", *TRIPLE, "layer_id", F.lit(run_id).alias("run_id"),
             layer_bucket(F.col("layer_id")).alias("layer_bucket"),
         )
@@ -73,13 +80,15 @@ def publish(changes: DataFrame, layers: DataFrame, store: str) -> DataFrame:
         .partitionBy("layer_bucket")
         .parquet(f"{store}/changes")
     )
-    todo.write.mode("append").parquet(f"{store}/layers")
-    return todo
 
 
-def published_changes(spark: SparkSession, store: str, layer_schema, layer_id: str | None = None) -> DataFrame:
-    """Changes of published layers only (of one layer when given): layer_id, is_add and the triple."""
+def published_changes(
+    spark: SparkSession, store: str, layer_schema, layer_id: str | None = None, buckets: Sequence[int] | None = None
+) -> DataFrame:
+    """Changes of published layers only (of one layer or of some buckets when given): layer_id, is_add and the triple."""
     changes = read_or_empty(spark, f"{store}/changes", CHANGES_SCHEMA)
+    if buckets is not None:
+        changes = changes.where(F.col("layer_bucket").isin(list(buckets)))
     layers = published_layers(spark, store, _with_run(layer_schema)).select("layer_id", "run_id")
     if layer_id is not None:
         changes = changes.where(

@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layergraph import TRIPLE
-from layergraph.operators import algebra, heads, publish
+from layergraph.operators import algebra, heads, history, publish, sync
 from layergraph.operators.components import components
-from layergraph.operators.lineage import Lineage
+from layergraph.operators.lineage import Lineage, build_lineage, chain_layout
 from layergraph.operators.stats import added_terms, total_counts
 from layergraph.plans.changes import LAYER_ROW
 from layergraph.plans.context import StoreJob
 from layergraph.plans.heads import head_states_of, versions_of, with_heads
+from layergraph.plans.store_sql import with_store
 from layergraph.session import cut, read_or_empty, scratch_path
+from layergraph.sources.tables import OPS_COLUMNS
 
 GRAPH = ["store", "graph"]
 #: Predicate that says that two nodes are the same.
@@ -249,3 +251,42 @@ LEFT JOIN names o ON o.store = r.store AND o.graph = r.graph AND o.old = r.objec
 WHERE NOT r.link GROUP BY ALL
 """
 )
+
+
+#: A replica as of this time lacks later layers, and operations that arrived later.
+REPLICA_TIME = "2024-05-01 00:00:00"
+
+
+def replica_sync(spark: SparkSession, root: str, before: str = REPLICA_TIME, out: str | None = None) -> DataFrame:
+    """Find what an older replica of the store lacks or holds in excess, and bring it up to date.
+
+    The replica stands for a copy that stopped following the store at ``before`` (UTC).  Both are written
+    as stores, ``source`` and ``replica``, below the output folder.  After the differences are applied to
+    the replica, both are compared again; what still differs goes to ``quarantine/differences``.
+    """
+    job, folder = StoreJob(spark, root), out or scratch_path(spark, "replicas")
+    source, replica = f"{folder}/source", f"{folder}/replica"
+    time = F.lit(before).cast("timestamp")
+    publish.publish(job.changes(), job.lineage.layers.select(*LAYER_ROW), source)
+    then = build_lineage(job.commits().where(F.col("committed_at") < time))
+    ops = job.tables.ops([*OPS_COLUMNS, "ingested_at"]).where(F.col("ingested_at") < time)
+    publish.publish(history.commit_all(ops, then, chain_layout(then)), then.layers.select(*LAYER_ROW), replica)
+    for store in (source, replica):
+        sync.write_digests(spark, store)
+
+    layers = cut(sync.differing_layers(spark, source, replica), "differing-layers")
+    found = cut(sync.differences(spark, source, replica, layers), "differences")
+    sync.apply_differences(spark, source, replica, layers, found)
+    left = sync.differences(spark, source, replica, cut(sync.differing_layers(spark, source, replica), "differing-layers"))
+    publish.quarantine(left, folder, "differences")
+    return found
+
+
+_NOW = "(" + with_store("SELECT * FROM kept") + ")"
+_THEN = _NOW.replace("FROM layer_ops", f"FROM (SELECT * FROM layer_ops WHERE ingested_at < TIMESTAMP '{REPLICA_TIME}')").replace(
+    "FROM layer_commits", f"FROM (SELECT * FROM layer_commits WHERE committed_at < TIMESTAMP '{REPLICA_TIME}')"
+)
+REPLICA_SYNC_SQL = f"""
+SELECT 'insert' AS action, * FROM (SELECT * FROM {_NOW} EXCEPT SELECT * FROM {_THEN})
+UNION ALL SELECT 'delete', * FROM (SELECT * FROM {_THEN} EXCEPT SELECT * FROM {_NOW})
+"""
