@@ -25,17 +25,21 @@ from layergraph.session import read_or_empty
 
 def write_checkpoint(state: DataFrame, layer_id: str, folder: str) -> None:
     """Store ``state`` as the checkpoint of ``layer_id`` (replacing an earlier one)."""
+    layer = state.sparkSession.range(1).select(F.lit(layer_id).alias("layer_id"))
+    write_checkpoints(state.select(*TRIPLE, F.lit(layer_id).alias("layer_id")), layer, folder)
+
+
+def write_checkpoints(states: DataFrame, layers: DataFrame, folder: str) -> None:
+    """Store the states (layer_id, triple) of all ``layers`` (layer_id) as their checkpoints."""
     (
-        state.select(*TRIPLE)
-        .withColumn("layer_id", F.lit(layer_id))
+        states.select(*TRIPLE, "layer_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("layer_id")
         .parquet(folder)
     )
     # Written last: a checkpoint counts only when its state is complete.
-    written = state.sparkSession.range(1).select(F.lit(layer_id).alias("layer_id"))
-    written.write.mode("append").parquet(_registry(folder))
+    layers.select("layer_id").write.mode("append").parquet(_registry(folder))
 
 
 def _registry(folder: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layergraph import TRIPLE
-from layergraph.operators import algebra, heads, history, publish, sync
+from layergraph.operators import algebra, checkpoints, heads, history, placement, publish, sync
 from layergraph.operators.components import components
 from layergraph.operators.lineage import Lineage, build_lineage, chain_layout
 from layergraph.operators.stats import added_terms, total_counts
@@ -290,3 +290,18 @@ REPLICA_SYNC_SQL = f"""
 SELECT 'insert' AS action, * FROM (SELECT * FROM {_NOW} EXCEPT SELECT * FROM {_THEN})
 UNION ALL SELECT 'delete', * FROM (SELECT * FROM {_THEN} EXCEPT SELECT * FROM {_NOW})
 """
+
+
+def place_checkpoints(spark: SparkSession, root: str, budget: int = 3, out: str | None = None) -> DataFrame:
+    """Write the checkpoints, at most ``budget`` in each tree of layers, that save the most replay.
+
+    Gives each tree's chosen layers and the changes replayed when each of its layers is read once.
+    """
+    job, folder = StoreJob(spark, root), out or scratch_path(spark, "placed-checkpoints")
+    changes = cut(job.changes(), "changes")
+    own = changes.groupBy("layer_id").agg(F.count("*").alias("changes"))
+    placed = cut(placement.place_checkpoints(own, job.lineage, budget), "placement")
+    chosen = placed.select(F.explode("checkpoints").alias("layer_id"))
+    states = algebra.visible_at(changes, job.lineage.closure, chosen).withColumnRenamed("at_layer", "layer_id")
+    checkpoints.write_checkpoints(states, chosen, folder)
+    return placed
