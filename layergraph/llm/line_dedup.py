@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -26,14 +25,19 @@ from layergraph.session import cut
 SHINGLE, SIMILARITY = 10, Fraction(4, 5)
 #: Bands of a signature and minima in each; lines at 0.8 meet in a band with 98.5 %, at 0.9 with 99.98 %.
 BANDS, ROWS = 8, 4
-#: In bands with more lines than this, lines are compared with chosen leaders instead of each other.
+#: Bands with more lines than this are compared in cells instead of pair by pair.
 CROWDED = 16
+#: Lines and bytes that a cell holds on average at most.
+CELL_LINES, CELL_BYTES = 512, 4 << 20
 _BLOCK_BYTES = 1 << 17
 
 
 def shingles(line: bytes) -> np.ndarray:
-    """64-bit hash of every run of ``SHINGLE`` bytes; a shorter line is one run, padded with zeros."""
-    codes = np.frombuffer(line.ljust(SHINGLE, b"\0"), np.uint8).astype(np.uint64)
+    """64-bit hash of every run of ``SHINGLE`` characters; a shorter line is one run, padded with zeros."""
+    codes = np.frombuffer(line, np.uint8) if line.isascii() else np.frombuffer(line.decode().encode("utf-32-le"), "<u4")
+    codes = codes.astype(np.uint64)
+    if len(codes) < SHINGLE:
+        codes = np.pad(codes, (0, SHINGLE - len(codes)))
     n = len(codes) - SHINGLE + 1
     h = np.zeros(n, np.uint64)
     for k in range(SHINGLE):
@@ -113,7 +117,7 @@ def shared_bands(documents: DataFrame) -> DataFrame:
 
 
 def texts_of(documents: DataFrame, lines: DataFrame) -> DataFrame:
-    """``(line, content)``: the compared text of the given line hashes."""
+    """``(line, content, size)``: the compared text of the given line hashes and its bytes."""
     bits = documents.sparkSession.sparkContext.broadcast(bit_set(lines))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -124,7 +128,8 @@ def texts_of(documents: DataFrame, lines: DataFrame) -> DataFrame:
             content = [normal(x) for x, h in zip(found.values(), hit) if h]
             yield pd.DataFrame({"line": hashes[hit], "content": content})
 
-    return documents.select("text").mapInPandas(run, "line long, content binary").join(lines, "line").groupBy("line").agg(F.min("content").alias("content"))
+    found = documents.select("text").mapInPandas(run, "line long, content binary").join(lines, "line")
+    return found.groupBy("line").agg(F.min("content").alias("content")).withColumn("size", F.octet_length("content"))
 
 
 def alike(content: bytes, others: list[np.ndarray], mark: np.ndarray) -> np.ndarray:
@@ -165,66 +170,105 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").mapInPandas(run, "a long, b long")
 
 
+def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles every two different sets share, as products of 0/1 tables of the shared ones."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, which, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times[which] > 1
+    column, owner = (np.cumsum(times > 1) - 1)[which[shared]], owner[shared]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    common, width = np.zeros((len(sets), len(sets)), np.float32), 4096
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        low, high = np.searchsorted(column, [start, start + width])
+        table = np.zeros((len(sets), min(width, int(column[-1]) + 1 - start)), np.float32)
+        table[owner[low:high], column[low:high] - start] = 1
+        common += table @ table.T
+    return common
+
+
+def connected(contents: list[bytes]) -> list[tuple[int, int]]:
+    """Links that connect exactly the lines which chains of similar lines connect, one less than lines."""
+    sets = [np.unique(shingles(x)) for x in contents]
+    sizes = np.array([len(x) for x in sets], np.float64)
+    parts = SIMILARITY.numerator + SIMILARITY.denominator
+    near = parts * common_shingles(sets).astype(np.float64) >= SIMILARITY.numerator * (sizes[:, None] + sizes)
+    np.fill_diagonal(near, False)
+    links, left = [], near.any(axis=1)
+    while left.any():
+        first = int(np.argmax(left))
+        left[first] = False
+        reached = np.array([first])
+        while len(reached):
+            reached = np.flatnonzero(near[reached].any(axis=0) & left)
+            left[reached] = False
+            links += [(first, int(i)) for i in reached]
+    return links
+
+
+def links_in_cells(cells: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` that connect the similar lines of every cell; ``cells`` has (cell, line, size)."""
+
+    def run(bucket: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for rows in bucket.groupby("cell").indices.values():
+            lines = bucket.line.to_numpy()[rows]
+            found += [(lines[i], lines[j]) for i, j in connected(list(bucket.content.iloc[rows]))]
+        return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+
+    n, size = cells.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    buckets = 1 + max(n // (4 * CELL_LINES), size // (2 * CELL_BYTES))
+    keyed = cells.select("cell", "line").join(texts.select("line", "content"), "line")
+    return keyed.groupBy(F.pmod(F.xxhash64("cell"), F.lit(buckets))).applyInPandas(run, "a long, b long")
+
+
+def _cells_needed(share: int = 1) -> Column:
+    """Into how many cells the lines of a group have to be dealt."""
+    return F.ceil(F.greatest(F.count("*") * share / CELL_LINES, F.sum("size") * share / CELL_BYTES))
+
+
 def near_lines(documents: DataFrame) -> DataFrame:
-    """Links ``(a, b)`` between hashes of different lines.
+    """Links ``(a, b)`` between hashes of different lines that connect all similar lines which meet in a band.
 
-    All pairs of a small band are compared.  In a crowded one, leaders drawn among the lines not yet
-    linked to a leader are compared with every line of the band, four times as many each round, until every
-    line has been a leader or is linked to one.  What that leaves out are pairs of lines that never led;
-    ``links_between`` compares those that are not connected yet.
+    All pairs of a small band are compared.  A crowded band is dealt into cells, and a task compares the
+    lines of a cell at once and gives only as many links as connect them.  Bands of several cells go on
+    with ``links_across``, unless all their lines are connected by then.
     """
     met = shared_bands(documents)
     texts = cut(texts_of(documents, met.select("line").distinct()), "texts")
-    sized = met.join(met.groupBy("band").agg(F.count("*").alias("n")), "band")
+    placed = cut(met.join(texts.select("line", "size"), "line"), "placed")
+    sized = placed.join(cut(placed.groupBy("band").agg(F.count("*").alias("n"), _cells_needed().alias("cells")), "sizes"), "band")
     small = sized.where(F.col("n") <= CROWDED).select("band", F.col("line").alias("a"))
-    pairs = small.join(small.withColumnRenamed("a", "b"), "band").where("a < b").select("a", "b").distinct()
-    links = [cut(verified(pairs, texts), "links")]
-    crowd = cut(sized.where(F.col("n") > CROWDED).select("band", "line"), "crowd")
-    waiting, leaders, led = crowd, 4, []
-    while not waiting.isEmpty():
-        size = waiting.groupBy("band").agg(F.count("*").alias("n"), F.min("line").alias("least"))
-        drawn = F.pmod(F.xxhash64("line", F.lit(leaders)), F.greatest(F.lit(1), F.floor(F.col("n") / leaders))) == 0
-        chosen = cut(waiting.join(size, "band").where(drawn | (F.col("line") == F.col("least"))).select("band", F.col("line").alias("b")), "leaders")
-        led.append(chosen.select("band", F.col("b").alias("line")))
-        asked = crowd.withColumnRenamed("line", "a").join(chosen, "band").where("a != b")
-        links.append(cut(verified(asked.select("a", "b").distinct(), texts), "links"))
-        linked = asked.join(links[-1], ["a", "b"]).select("band", F.col("a").alias("line"))
-        done = linked.union(led[-1])
-        waiting, leaders = cut(waiting.join(done, ["band", "line"], "left_anti"), "waiting"), 4 * leaders
-    if led:
-        followers = cut(crowd.join(reduce(DataFrame.union, led), ["band", "line"], "left_anti"), "followers")
-        links.append(links_between(followers, texts, reduce(DataFrame.union, links)))
-    return reduce(DataFrame.union, links)
-
-
-def links_between(met: DataFrame, texts: DataFrame, links: DataFrame) -> DataFrame:
-    """All links between lines of one band (band, line) that ``links`` do not connect.
-
-    Similar sets share most of their shingles, so they share one of the rarest fifth and one more of
-    either set.  Only lines with such a shingle in common are compared; none is lost by that.
-    """
-    roots = components(links)
-    rooted = met.join(roots, F.col("line") == F.col("node"), "left").select("band", "line", F.coalesce("root", "line").alias("root"))
-    several = lambda table, *keys: table.groupBy(*keys).agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r < s").select(*keys)
-    apart = cut(rooted.join(several(rooted, "band"), "band"), "apart")
-    if apart.isEmpty():
-        return links.limit(0)
+    pairs = cut(small.join(small.withColumnRenamed("a", "b"), "band").where("a < b").select("a", "b").distinct(), "pairs")
+    crowd = sized.where(F.col("n") > CROWDED)
+    cells = crowd.select(F.xxhash64("band", F.pmod(F.xxhash64("line"), "cells")).alias("cell"), "line", "size")
+    links = cut(verified(pairs, texts).union(links_in_cells(cells, texts)), "links")
+    return links.union(links_across(crowd.where("cells > 1").select("band", "line", "size"), texts, links))
 
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [np.unique(shingles(x)).view(np.int64) for x in batch.content]
-            yield pd.DataFrame({"line": batch.line, "shingles": found})
 
-    sets = cut(texts.join(apart.select("line").distinct(), "line").mapInPandas(split, "line long, shingles array<long>"), "shingles")
-    single = sets.select("line", F.explode("shingles").alias("shingle"))
-    by_rarity = F.sort_array(F.collect_list(F.struct("n", "shingle")))
-    rarest = single.join(single.groupBy("shingle").agg(F.count("*").alias("n")), "shingle").groupBy("line").agg(by_rarity.alias("all"))
-    telling = rarest.select("line", F.explode(F.slice("all", F.lit(1), F.floor(F.size("all") / 5).cast("int") + 1)["shingle"]).alias("shingle"))
-    posted = cut(apart.join(telling, "line"), "posted")
-    shared = cut(posted.join(several(posted, "band", "shingle"), ["band", "shingle"]), "shared")
-    other = shared.select("band", "shingle", F.col("line").alias("b"), F.col("root").alias("b_root"))
-    pairs = shared.withColumnRenamed("line", "a").join(other, ["band", "shingle"]).where((F.col("a") < F.col("b")) & (F.col("root") != F.col("b_root")))
-    return cut(verified(pairs.select("a", "b").distinct(), texts), "links")
+def links_across(bands: DataFrame, texts: DataFrame, links: DataFrame) -> DataFrame:
+    """Links between lines of one band that ``links`` do not connect yet; ``bands`` has (band, line, size).
+
+    The largest component of a band needs no comparison within itself.  The lines outside it are dealt into
+    parts that meet each other and every part of the component, each two parts in a cell of their own.
+    """
+    if bands.isEmpty():
+        return links.limit(0)
+    roots = components(links)
+    rooted = cut(bands.join(roots, F.col("line") == F.col("node"), "left").select("band", "line", "size", F.coalesce("root", "line").alias("root")), "rooted")
+    main = rooted.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band").agg(F.max_by("root", F.struct("n", "root")).alias("main"))
+    sided = cut(rooted.join(main, "band").select("band", "line", "size", (F.col("root") != F.col("main")).alias("apart")), "sided")
+    parts = sided.groupBy("band", "apart").agg(_cells_needed(2).alias("parts")).groupBy("band").agg(
+        F.max(F.when(F.col("apart"), F.col("parts"))).alias("outer"), F.max(F.when(~F.col("apart"), F.col("parts"))).alias("inner")
+    )
+    dealt = sided.join(cut(parts.where("outer > 0"), "parts"), "band").withColumn("part", F.pmod(F.xxhash64("line"), F.when(F.col("apart"), F.col("outer")).otherwise(F.col("inner"))))
+    every = lambda count, cell: F.transform(F.sequence(F.lit(0).cast("long"), F.col(count) - 1), cell)
+    part = F.col("part")
+    with_inner = every("inner", lambda i: F.xxhash64("band", F.lit("inner"), part, i))
+    with_outer = every("outer", lambda i: F.xxhash64("band", F.lit("outer"), F.least(part, i), F.greatest(part, i)))
+    from_inner = every("outer", lambda i: F.xxhash64("band", F.lit("inner"), i, part))
+    cell = F.explode(F.when(F.col("apart"), F.concat(with_inner, with_outer)).otherwise(from_inner))
+    return cut(links_in_cells(cut(dealt.select(cell.alias("cell"), "line", "size"), "cells"), texts), "links")
 
 
 def removed_lines(documents: DataFrame) -> DataFrame:
@@ -237,32 +281,35 @@ def removed_lines(documents: DataFrame) -> DataFrame:
         lines.where(F.col("line").isNotNull()).join(roots, F.col("line") == F.col("node"), "left").select("at", F.coalesce("root", "line").alias("group")),
         "lines",
     )
-    first = placed.groupBy("group").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1")
+    first = cut(placed.groupBy("group").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1"), "firsts")
     again = placed.join(first, "group").where(F.col("at") != F.col("first"))
     return again.groupBy("at.doc_id", "at.text_hash").agg(F.collect_set("at.pos").alias("removed"))
 
 
+def _cleaned(documents: DataFrame) -> DataFrame:
+    """``(row, removed)``: every document as a struct with its text cleaned, and the number of lines taken out."""
+    rows = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_hash"))
+    lines = F.split("row.text", "\n")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed"))
+    text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
+    number = F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")).cast("long")
+    return rows.join(removed_lines(documents), same, "left").select(F.col("row").withField("text", text).alias("row"), number.alias("removed"))
+
+
 def drop_copied_lines(documents: DataFrame) -> DataFrame:
     """All documents with copied lines taken out of ``text``, and a column ``_removed`` with their number.
 
     The first line of each component, by doc_id and position, stays.  Lines without a word are not
     copies of anything.  Rows equal in doc_id and text are treated as one document and keep the same
-    lines.  Null texts stay null; a text may end up empty.
+    lines.  Null texts stay null; a text may end up empty.  Other columns pass through.
     """
-    removed = removed_lines(documents).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("removed").alias("_positions"))
-    lines = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_positions"))
-    joined = documents.join(removed, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
-    text = F.when(F.col("_positions").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
-    return joined.select(
-        *(text.alias(c) if c == "text" else documents[c] for c in documents.columns),
-        F.when(F.col("_positions").isNull(), 0).otherwise(F.size("_positions")).cast("long").alias("_removed"),
-    )
+    return _cleaned(documents).select("row.*", F.col("removed").alias("_removed"))
 
 
 def keep_new_lines(documents: DataFrame) -> DataFrame:
     """The documents without copied lines; those that consisted of copies only are left out."""
-    return drop_copied_lines(documents).where((F.col("_removed") == 0) | line_hash(F.col("text")).isNotNull()).drop("_removed")
+    return _cleaned(documents).where((F.col("removed") == 0) | line_hash(F.col("row.text")).isNotNull()).select("row.*")
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
