@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layergraph.llm.bits import bit_set, in_bits
-from layergraph.llm.text import GAP, read_table
+from layergraph.llm.text import GAP, read_table, whole_row
 from layergraph.operators.components import components
 from layergraph.session import cut
 
@@ -288,7 +288,7 @@ def removed_lines(documents: DataFrame) -> DataFrame:
 
 def _cleaned(documents: DataFrame) -> DataFrame:
     """``(row, removed)``: every document as a struct with its text cleaned, and the number of lines taken out."""
-    rows = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"))
+    rows = documents.select(whole_row(documents).alias("row"))
     same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_hash"))
     lines = F.split("row.text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed"))

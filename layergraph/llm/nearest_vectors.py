@@ -88,13 +88,17 @@ def usable(vector: Column) -> Column:
 def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` vectors of largest cosine found for each query.
 
-    ``vectors`` has vec_id and embedding (arrays of one length).  Vectors without a direction take no
-    part, repeated rows count once; ties go to the smaller vec_id; a row with the query's own id is never its neighbour.  Of
+    ``vectors`` has vec_id and embedding; other columns are left out.  Shorter vectors are compared as if
+    zeros followed.  Of several vectors under one id all can be found, and the least asks if any does.
+    Vectors without a direction take no part, repeated rows count once; ties go to the smaller vec_id; a row with the query's own id is never its neighbour.  Of
     equal vectors only the ``k + 1`` smallest ids can be neighbours, so the others are not indexed.
     """
+    directed = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
+    longest = directed.agg(F.max(F.size("embedding"))).first()[0] or 0
+    zeros = F.array_repeat(F.lit(0.0), F.lit(longest) - F.size("embedding"))
     rows = cut(
-        vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select(
-            F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"), is_query.alias("asked")
+        directed.select(
+            F.col("vec_id").cast("long"), F.concat(F.col("embedding").cast("array<double>"), zeros).alias("vector"), is_query.alias("asked")
         ).groupBy("vec_id", "vector").agg(F.max("asked").alias("asked")),
         "vectors",
     )
@@ -104,7 +108,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFr
     if not len(sample):
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     pivots = unit(np.stack(sample.vector.to_numpy()).astype(np.float64))
-    queries = rows.where("asked").select("vec_id", "vector").dropDuplicates(["vec_id"])
+    queries = rows.where("asked").groupBy("vec_id").agg(F.min("vector").alias("vector"))
     parts = -(-indexed.count() // PART_VECTORS)
     blocks = -(-queries.count() // BLOCK_QUERIES) or 1
 

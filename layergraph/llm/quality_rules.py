@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layergraph.llm.text import GAP, bind, lower_ascii, read_table, words
+from layergraph.llm.text import GAP, bind, lower_ascii, read_table, whole_row, words
 
 #: Frequent short words of English, German, French and Spanish.
 STOP_WORDS = (
@@ -108,7 +108,7 @@ def keep_good(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFram
     Null, empty and short texts are rejected; repeated rows are judged alike; null values in other
     columns and extra columns are carried along.
     """
-    return measure(documents).where(verdict(rules)[1]).drop("_m")
+    return measure(documents.select("text", whole_row(documents).alias("row"))).where(verdict(rules)[1]).select("row.*")
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:

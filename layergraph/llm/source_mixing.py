@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from layergraph.llm.text import read_table, words
+from layergraph.llm.text import read_table, whole_row, words
 from layergraph.session import cut
 
 #: Sources in code point order weigh 1, 2, 3, 1, 2, 3, ...
@@ -190,9 +190,8 @@ def with_copies(documents: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFra
 
 def mix(documents: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it, with its own columns."""
-    return with_copies(documents, max_repeats).select(
-        *(F.col(c) for c in documents.columns), F.explode(F.array_repeat(F.lit(0), F.col("_mix.copies"))).alias("_copy")
-    ).drop("_copy")
+    rows = documents.select("doc_id", "text", "source", whole_row(documents).alias("row"))
+    return with_copies(rows, max_repeats).select(F.explode(F.array_repeat("row", F.col("_mix.copies"))).alias("row")).select("row.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def whole_row(table: DataFrame) -> Column:
+    """All columns of a table as a struct, so that no column can clash with one that an operator adds."""
+    return F.struct(*(F.col(f"`{c}`") for c in table.columns))
+
+
 def read_table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
     """Chosen columns of a Parquet table in ``folder``."""
     return spark.read.parquet(f"{folder}/{name}.parquet").select(*columns)
