@@ -7,8 +7,9 @@ from itertools import combinations
 
 from store_fixtures import triples
 
-from layergraph.operators.checkpoints import checkpointed_layers, read_from_checkpoints
+from layergraph.operators.checkpoints import checkpointed_layers, read_checkpoint, read_from_checkpoints, write_checkpoints
 from layergraph.operators.placement import place_in_tree
+from layergraph.operators.publish import LAYER_BUCKETS
 from layergraph.plans import upkeep
 from layergraph.plans.context import StoreJob
 
@@ -41,3 +42,13 @@ def test_written_checkpoints_are_used(spark, data_dir):
     assert checkpointed_layers(spark, folder, sorted(chosen)) == chosen
     assert chosen & {layer for layer, _ in stack}
     assert triples(read_from_checkpoints(spark, job.ops(), stack, folder)) == triples(job.snapshot(job.target))
+
+
+def test_many_checkpoints_share_folders_and_the_last_state_counts(spark):
+    folder = tempfile.mkdtemp(prefix="placed-", dir="/tmp") + "/states"
+    layers = spark.range(300).selectExpr("concat('layer-', id) AS layer_id")
+    for word in ("old", "new"):
+        states = layers.selectExpr("layer_id", "layer_id AS subject", "'p' AS predicate", "'value' AS object_kind", f"'{word}' AS object")
+        write_checkpoints(states, layers, folder)
+    assert len([name for name in os.listdir(folder) if "=" in name]) <= LAYER_BUCKETS
+    assert triples(read_checkpoint(spark, folder, "layer-7")) == [("layer-7", "p", "value", "new")]
