@@ -121,3 +121,10 @@ def test_dirty_rows_and_broken_lineage_are_quarantined(spark, make_store):
     invalid = {r.layer_id: r.reason for r in job.lineage.invalid.collect()}
     assert invalid == {"orphan": "missing_parent", "loop1": "cycle", "loop2": "cycle"}
     assert triples(job.changes(), "layer_id", "object") == [("b", "ok")]
+
+
+def test_all_layers_are_committed_with_one_shuffle_of_their_operations(spark, make_store):
+    parents, ops, _, _ = random_history(3)
+    changes = StoreJob(spark, make_store(parents, ops)).changes()
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
