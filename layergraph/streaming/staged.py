@@ -3,8 +3,8 @@
 All three streams share one pattern:
 
 * The source tables (``layer_ops``, ``layer_commits``, ``head_events``) are read with
-  ``readStream`` and unioned into one stream of (table, row as JSON) envelopes, so one
-  micro-batch sees every table's new rows together.
+  ``readStream`` and unioned into one stream with a column per table, which holds its rows, so
+  one micro-batch sees every table's new rows together.
 * ``foreachBatch`` first *stages* the batch: each table's rows are written to
   ``<stage>/<table>.parquet/batch=<id>``.  A batch that is replayed after a restart overwrites
   its own folder, and the stream's checkpoint records finished batches, so staging neither loses
@@ -51,7 +51,6 @@ from layergraph.session import cut, read_or_empty, scratch_path
 
 BUCKETS = 64
 TRIPLE_BUCKETS = 256
-JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def stream_path(path: str) -> str:
@@ -61,18 +60,15 @@ def stream_path(path: str) -> str:
     return path
 
 
-def _envelopes(spark: SparkSession, sources: dict[str, str], max_files: int | None) -> DataFrame:
+def _all_rows(spark: SparkSession, sources: dict[str, str], schemas: dict, max_files: int | None) -> DataFrame:
+    """One stream of all tables' rows: each row is a struct in its table's column, the others are null."""
     streams = []
     for table, path in sources.items():
-        schema = spark.read.parquet(path).schema
-        reader = spark.readStream.schema(schema)
+        reader = spark.readStream.schema(schemas[table])
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        streams.append(
-            reader.parquet(stream_path(path)).select(
-                F.lit(table).alias("table"), F.to_json(F.struct("*"), JSON_OPTIONS).alias("row")
-            )
-        )
+        columns = [F.struct("*").alias(t) if t == table else F.lit(None).cast(schemas[t]).alias(t) for t in sources]
+        streams.append(reader.parquet(stream_path(path)).select(*columns))
     out = streams[0]
     for s in streams[1:]:
         out = out.unionByName(s)
@@ -98,13 +94,14 @@ class StagedStream:
         self.checkpoint = f"{self.folder}/checkpoint"
 
     def stage_batch(self, batch: DataFrame, batch_id: int, schemas: dict) -> dict[str, DataFrame]:
-        """Write the batch's rows per table; returns the staged rows of this batch per table."""
-        batch = batch.persist()
+        """Write the batch's rows per table; returns the staged rows of this batch per table.
+
+        The batch is read from its files for each table and never held, so a task's work is bounded by
+        the size of a file split.
+        """
         staged = {}
-        for table, schema in schemas.items():
-            rows = batch.where(F.col("table") == table).select(
-                F.from_json("row", schema, JSON_OPTIONS).alias("r")
-            ).select("r.*")
+        for table in schemas:
+            rows = batch.where(F.col(table).isNotNull()).select(f"{table}.*")
             if table == "layer_ops":
                 rows = rows.withColumn("tb", triple_bucket())
             if rows.isEmpty():
@@ -118,7 +115,6 @@ class StagedStream:
                 rows.write.mode("overwrite").parquet(path)
             # read back with the written schema: an empty batch leaves no file to infer it from
             staged[table] = self.spark.read.schema(rows.schema).parquet(path)
-        batch.unpersist()
         return staged
 
     def upsert(self, result: DataFrame, partition_cols: Sequence[str], path: str | None = None) -> None:
@@ -203,7 +199,7 @@ class StagedStream:
             on_batch(staged, batch_id)
 
         query = (
-            _envelopes(self.spark, sources, max_files)
+            _all_rows(self.spark, sources, schemas, max_files)
             .writeStream.foreachBatch(handle)
             .option("checkpointLocation", self.checkpoint)
             .trigger(availableNow=True)

@@ -150,3 +150,10 @@ def test_head_states_after_a_stop_between_heads_and_states(spark, make_store, mo
     cols = ("store", "graph", "layer_id", *TRIPLE)
     got = triples(staged.read_head_snapshots(staged.head_snapshots_stream(*args)), *cols)
     assert got == triples(head_jobs.head_snapshots(spark, root), *cols)
+
+
+def test_batches_are_staged_from_their_files_without_being_held(spark, make_store, monkeypatch):
+    held, root = [], make_store(LAYERS, OPS)
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda self, *level: held.append(self) or self)
+    stream = staged.commit_stream(spark, f"{root}/layer_ops.parquet", f"{root}/layer_commits.parquet")
+    assert triples(staged.read_changes(stream)) == triples(StoreJob(spark, root).changes()) and not held
