@@ -200,15 +200,12 @@ def encode_history(spark: SparkSession, root: str, out: str | None = None) -> Da
     """
     job, folder = StoreJob(spark, root), out or scratch_path(spark, "encoded-history")
     changes = cut(job.changes(), "changes")
-    used = cut(encoding.used_terms(changes), "used-terms")
-    encoding.new_terms(used, job.layout).write.parquet(f"{folder}/terms")
-    terms = spark.read.parquet(f"{folder}/terms")
-    encoding.encode_changes(changes, cut(encoding.term_ids(used, terms, job.layout), "term-ids")).write.parquet(f"{folder}/triples")
+    terms, triples = encoding.encode_changes(changes, job.layout)
+    terms.write.parquet(f"{folder}/terms")
+    triples.write.parquet(f"{folder}/triples")
     coded = spark.read.parquet(f"{folder}/triples")
-    decoded = encoding.decode_changes(coded, terms, job.lineage, job.layout)
-    sides = changes.withColumn("side", F.lit(1)).unionByName(decoded.withColumn("side", F.lit(-1)))
-    differing = sides.groupBy("layer_id", "is_add", *TRIPLE).agg(F.sum("side").alias("side")).where("side <> 0")
-    publish.quarantine(differing, folder, "differences")
+    decoded = encoding.decode_changes(coded, spark.read.parquet(f"{folder}/terms"), job.lineage, job.layout)
+    publish.quarantine(encoding.differences(changes, decoded), folder, "differences")
     return coded
 
 

@@ -39,3 +39,20 @@ def test_written_ids_decode_to_the_changes(spark, make_store, data_dir):
         decoded = encoding.decode_changes(coded, spark.read.parquet(f"{folder}/terms"), job.lineage, job.layout)
         assert triples(decoded, *CHANGE) == triples(job.changes(), *CHANGE) != []
         assert spark.read.parquet(f"{folder}/quarantine/differences").count() == 0
+
+
+def test_a_layer_may_fill_many_packs(spark, make_store):
+    job = StoreJob(spark, make_store(PARENTS, OPS))
+    changes = job.changes().cache()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    try:
+        terms, coded = encoding.encode_changes(changes, job.layout)
+        assert triples(coded, "layer_id", "is_add", "subject_id", "predicate_id", "object_id") == [
+            ("a", 1, 1, 1, 2), ("a", 1, 1, 1, 3), ("b", 0, 1, 1, 2), ("b", 1, 4, 2, 1), ("c", 1, 1, 1, 2), ("c", 1, 5, 1, 6),
+            ("x", 1, 4, 2, 4), ("y", 1, 4, 3, 6), ("y", 1, 5, 2, 4),
+        ]
+        decoded = encoding.decode_changes(coded, terms, job.lineage, job.layout).cache()
+        assert encoding.differences(changes, decoded).count() == 0
+        assert triples(encoding.differences(changes, decoded.where("layer_id <> 'x'")), *CHANGE, "side") == [("x", 1, "w", "q", N, "w", 1)]
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
