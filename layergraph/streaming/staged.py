@@ -37,7 +37,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layergraph import TRIPLE
@@ -79,8 +79,12 @@ def bucket(*cols: str):
     return F.pmod(F.xxhash64(*cols), F.lit(BUCKETS)).cast("int")
 
 
+def triple_hash() -> Column:
+    return F.xxhash64(*TRIPLE)
+
+
 def triple_bucket():
-    return F.pmod(F.xxhash64(*TRIPLE), F.lit(TRIPLE_BUCKETS)).cast("int")
+    return F.pmod(triple_hash(), F.lit(TRIPLE_BUCKETS)).cast("int")
 
 
 class StagedStream:
@@ -110,7 +114,7 @@ class StagedStream:
                 continue
             path = f"{self.stage}/{table}.parquet/batch={batch_id}"
             if table == "layer_ops":
-                rows.repartition("tb").write.mode("overwrite").partitionBy("tb").parquet(path)
+                rows.hint("rebalance", "tb").write.mode("overwrite").partitionBy("tb").parquet(path)
             else:
                 rows.write.mode("overwrite").parquet(path)
             # read back with the written schema: an empty batch leaves no file to infer it from
@@ -136,7 +140,8 @@ class StagedStream:
     ) -> None:
         """Rewrite ``partitions`` of a table: old rows whose key is not in ``replaced_keys``, plus
         ``new_rows``.  With ``scope`` (a frame of one column), an old row is replaced only when
-        it also lies in the scope, so rows of other scopes sharing a partition stay.
+        it also lies in the scope, so rows of other scopes sharing a partition stay.  A key named
+        ``triple`` is the hash of the row's triple.
 
         Every rewritten partition also gets one marker row (``live`` false, other columns null),
         so a partition whose rows all went away is still overwritten, never left stale; readers
@@ -147,6 +152,8 @@ class StagedStream:
         keys = replaced_keys.columns
         fresh = new_rows.withColumn("live", F.lit(True))
         old = self.read_table(path, fresh).where("live").join(partitions, partition_col, "left_semi")
+        if "triple" in keys:
+            old = old.withColumn("triple", triple_hash())
         hit = old.join(replaced_keys.withColumn("_key", F.lit(True)), keys, "left")
         if scope is not None:
             hit = hit.join(scope.withColumn("_scope", F.lit(True)), scope.columns, "left")
@@ -248,22 +255,27 @@ def commit_batch(stream: StagedStream, job: StoreJob, staged: dict[str, DataFram
         staged["layer_commits"].select(F.col("layer_id").alias("ancestor_id")).distinct(), "ancestor_id"
     ).select("layer_id").distinct()
     ops = job.tables.ops(["layer_id", *TRIPLE, "tb"])
+    # Triples are named by their hashes: one that shares its hash with a touched triple is worked out
+    # again and replaced as a whole too.
     keys = (
         staged["layer_ops"].select("tb", *TRIPLE)
         .unionByName(ops.join(new_layers, "layer_id", "left_semi").select("tb", *TRIPLE))
-        .where(F.col("subject").isNotNull() & F.col("predicate").isNotNull())
-        .where(F.col("object_kind").isNotNull() & F.col("object").isNotNull())
+        .dropna()
+        .select("tb", triple_hash().alias("triple"))
         .distinct()
     )
     keys = cut(keys, "touched-triples")
     # at most TRIPLE_BUCKETS numbers: the scan reads only the touched buckets' folders
     buckets = [r["tb"] for r in keys.select("tb").distinct().collect()]
     staged_ops = job.tables.ops([*OPS_COLUMNS, "tb"]).where(F.col("tb").isin(buckets))
-    relevant = staged_ops.join(keys, ["tb", *TRIPLE], "left_semi").drop("tb")
+    if ops.count() == staged["layer_ops"].count():
+        relevant = staged_ops.drop("tb")  # all operations came with this batch
+    else:
+        relevant = staged_ops.withColumn("triple", triple_hash()).join(keys.select("triple"), "triple", "left_semi").drop("tb", "triple")
     changes = history.commit_all(relevant, job.lineage, job.layout).join(touched, "layer_id", "left_semi")
     rows = changes.select(*CHANGES_COLUMNS).withColumn("layer_bucket", layer_bucket(F.col("layer_id")))
     buckets = touched.select(layer_bucket(F.col("layer_id")).alias("layer_bucket")).distinct()
-    stream.merge(rows, "layer_bucket", buckets, keys.select(*TRIPLE), path, scope=touched)
+    stream.merge(rows, "layer_bucket", buckets, keys.select("triple"), path, scope=touched)
     return touched
 
 

@@ -3,6 +3,7 @@
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 from store_fixtures import COMMITS_SCHEMA, EVENTS_SCHEMA, OPS_SCHEMA, T0, commit_rows, ops_rows, triples
 
 from layergraph import TRIPLE
@@ -157,3 +158,16 @@ def test_batches_are_staged_from_their_files_without_being_held(spark, make_stor
     monkeypatch.setattr(type(spark.range(1)), "persist", lambda self, *level: held.append(self) or self)
     stream = staged.commit_stream(spark, f"{root}/layer_ops.parquet", f"{root}/layer_commits.parquet")
     assert triples(staged.read_changes(stream)) == triples(StoreJob(spark, root).changes()) and not held
+
+
+def test_a_crowded_bucket_is_staged_by_several_tasks(spark):
+    one_triple = [F.lit(x).alias(c) for c, x in zip(TRIPLE, ("s", "p", N, "o"))]
+    rows = spark.range(0, 40_000, 1, 8).select("id", F.xxhash64("id").alias("other"), *one_triple)
+    stream = staged.StagedStream(spark)
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64KB")
+    try:
+        written = stream.stage_batch(rows.select(F.struct("*").alias("layer_ops")), 0, {"layer_ops": rows.schema})["layer_ops"]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert written.count() == 40_000 and written.select("tb").distinct().count() == 1
+    assert len(written.inputFiles()) > 1
