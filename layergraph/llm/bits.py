@@ -6,6 +6,7 @@ A set answers "surely not there" or "perhaps there"; an exact join follows where
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,3 +32,29 @@ def bit_set(numbers: DataFrame, size: int = BITS) -> np.ndarray:
 def in_bits(bits: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     at = numbers & (8 * len(bits) - 1)
     return (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+
+
+def in_buckets(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Shorter numbers for 64-bit hashes: the upper half is a bucket, the lower half comes from the hash."""
+    bucket = (hashes >> np.uint64(40)) % np.uint64(buckets)
+    return (bucket << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF)).view(np.int64)
+
+
+def packed(numbers: np.ndarray) -> pd.DataFrame:
+    """``(bucket, packed)`` with the lower halves of numbers from :func:`in_buckets`, each at most twice."""
+    numbers, times = np.unique(numbers, return_counts=True)
+    numbers = np.repeat(numbers, np.minimum(times, 2))
+    held, first = np.unique(numbers >> 32, return_index=True)
+    parts = np.split(numbers & 0xFFFFFFFF, first[1:]) if len(held) else []
+    return pd.DataFrame({"bucket": held, "packed": [part.astype("<u4").tobytes() for part in parts]})
+
+
+def repeated(packs: DataFrame) -> DataFrame:
+    """``(number)``: the numbers that occur twice or more in all rows of :func:`packed`."""
+
+    def run(key: tuple, bucket: pd.DataFrame) -> pd.DataFrame:
+        halves = np.sort(np.frombuffer(b"".join(bucket.packed), "<u4"))
+        again = np.unique(halves[1:][halves[1:] == halves[:-1]])
+        return pd.DataFrame({"number": again.astype(np.int64) | int(key[0]) << 32})
+
+    return packs.groupBy("bucket").applyInPandas(run, "number long")

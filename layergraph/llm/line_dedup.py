@@ -16,8 +16,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layergraph.llm.bits import bit_set, in_bits
-from layergraph.llm.text import GAP, read_table, whole_row
+from layergraph.llm.bits import bit_set, bits_for, in_bits, in_buckets, packed, repeated
+from layergraph.llm.text import WORD, bind, read_table, whole_row
 from layergraph.operators.components import components
 from layergraph.session import cut
 
@@ -30,19 +30,29 @@ CROWDED = 16
 #: Lines and bytes that a cell holds on average at most.
 CELL_LINES, CELL_BYTES = 512, 4 << 20
 _BLOCK_BYTES = 1 << 17
+#: Lines whose bands are looked through together for repeated ones.
+BUCKET_LINES = 1 << 17
+
+
+def _power(exponent: int) -> np.uint64:
+    return np.uint64(pow(0x9E3779B97F4A7C15, exponent, 1 << 64))
+
+
+def _run_hashes(codes: np.ndarray) -> np.ndarray:
+    """64-bit hash of every run of ``SHINGLE`` codes: a polynomial, put together from those over shorter runs."""
+    codes = codes.astype(np.uint64)
+    h, width = codes, 1
+    for bit in f"{SHINGLE:b}"[1:]:
+        h, width = h[:-width] * _power(width) + h[width:], 2 * width
+        if bit == "1":
+            h, width = h[:-1] * _power(1) + codes[width:], width + 1
+    return h ^ (h >> np.uint64(29))
 
 
 def shingles(line: bytes) -> np.ndarray:
     """64-bit hash of every run of ``SHINGLE`` characters; a shorter line is one run, padded with zeros."""
     codes = np.frombuffer(line, np.uint8) if line.isascii() else np.frombuffer(line.decode().encode("utf-32-le"), "<u4")
-    codes = codes.astype(np.uint64)
-    if len(codes) < SHINGLE:
-        codes = np.pad(codes, (0, SHINGLE - len(codes)))
-    n = len(codes) - SHINGLE + 1
-    h = np.zeros(n, np.uint64)
-    for k in range(SHINGLE):
-        h = h * np.uint64(0x9E3779B97F4A7C15) + codes[k : k + n]
-    return h ^ (h >> np.uint64(29))
+    return _run_hashes(np.pad(codes, (0, max(0, SHINGLE - len(codes)))))
 
 
 def normal(line: str) -> bytes:
@@ -57,18 +67,24 @@ def signatures(lines: list[bytes]) -> np.ndarray:
     offsets = rng.integers(0, 1 << 32, BANDS * ROWS, np.uint32)
     out, at = np.zeros((len(lines), BANDS), np.int64), 0
     while at < len(lines):
-        parts, size, start = [], 0, at
+        size, start = 0, at
         while at < len(lines) and (size < _BLOCK_BYTES or at == start):
-            parts.append((shingles(lines[at]) >> np.uint64(32)).astype(np.uint32))
-            size, at = size + len(parts[-1]), at + 1
-        flat = np.concatenate(parts)
-        starts = np.cumsum([0, *(len(p) for p in parts[:-1])])
-        minima = np.stack([np.minimum.reduceat(flat * a + b, starts) for a, b in zip(factors, offsets)], axis=1)
-        keys = np.arange(BANDS, dtype=np.uint64) + np.zeros((len(parts), 1), np.uint64)
+            size, at = size + len(lines[at]), at + 1
+        padded = [x.decode().ljust(SHINGLE, "\0") for x in lines[start:at]]
+        ends = np.cumsum([len(x) for x in padded])
+        h = (_run_hashes(np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")) >> np.uint64(32)).astype(np.uint32)
+        # Runs of a line end where those begin that reach into the next one, whose minima are left out.
+        borders = np.stack([np.concatenate([[0], ends[:-1]]), ends - SHINGLE + 1], axis=1).ravel()[:-1]
+        minima, values = np.empty((BANDS * ROWS, len(padded)), np.uint32), np.empty_like(h)
+        for k, (factor, offset) in enumerate(zip(factors, offsets)):
+            np.multiply(h, factor, out=values)
+            values += offset
+            minima[k] = np.minimum.reduceat(values, borders)[::2]
+        keys = np.arange(BANDS, dtype=np.uint64)[:, None]
         for k in range(ROWS):
-            keys = (keys ^ minima[:, k::ROWS]) * np.uint64(0xD6E8FEB86659FD93)
+            keys = (keys ^ minima[k::ROWS]) * np.uint64(0xD6E8FEB86659FD93)
             keys ^= keys >> np.uint64(32)
-        out[start:at] = keys.view(np.int64)
+        out[start:at] = keys.view(np.int64).T
     return out
 
 
@@ -84,7 +100,7 @@ def _signed(h: int) -> int:
 
 def line_hash(line: Column) -> Column:
     """64-bit hash of a line; null for a line without a word."""
-    return F.when(F.regexp_replace(line, GAP, "") != "", F.xxhash64(line))
+    return F.when(line.rlike(WORD), F.xxhash64(line))
 
 
 def band_table(documents: DataFrame) -> DataFrame:
@@ -100,20 +116,32 @@ def band_table(documents: DataFrame) -> DataFrame:
 
 
 def shared_bands(documents: DataFrame) -> DataFrame:
-    """``(band, line)`` of all bands that two or more different lines have."""
+    """``(band, line)`` of all bands that two or more different lines have.
+
+    Bands that cannot have two lines are first left out by shorter numbers for them.
+    """
     table = cut(band_table(documents), "bands")
-    posted = table.select(F.explode("bands").alias("band"), "line")
-    busy = cut(posted.groupBy("band").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a < b").select("band"), "busy")
-    bits = documents.sparkSession.sparkContext.broadcast(bit_set(busy))
+    buckets = table.count() // BUCKET_LINES + 1
+    numbers = lambda bands: in_buckets(bands.view(np.uint64), buckets)
+
+    def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = [np.concatenate(batch.drop_duplicates("line").bands.to_numpy()) for batch in batches if len(batch)]
+        if found:
+            yield packed(numbers(np.concatenate(found)))
+
+    again = cut(repeated(table.mapInPandas(post, "bucket long, packed binary")), "again")
+    bits = documents.sparkSession.sparkContext.broadcast(bit_set(again, bits_for(again.count())))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
                 bands = np.concatenate(batch.bands.to_numpy())
-                hit = in_bits(bits.value, bands)
+                hit = in_bits(bits.value, numbers(bands))
                 yield pd.DataFrame({"band": bands[hit], "line": np.repeat(batch.line.to_numpy(), BANDS)[hit]})
 
-    return cut(table.mapInPandas(run, "band long, line long").join(busy, "band").distinct(), "met")
+    posted = cut(table.mapInPandas(run, "band long, line long").distinct(), "posted")
+    busy = posted.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    return cut(posted.join(busy, "band"), "met")
 
 
 def texts_of(documents: DataFrame, lines: DataFrame) -> DataFrame:
@@ -286,13 +314,17 @@ def removed_lines(documents: DataFrame) -> DataFrame:
     return again.groupBy("at.doc_id", "at.text_hash").agg(F.collect_set("at.pos").alias("removed"))
 
 
+def without_lines(text: Column, removed: Column) -> Column:
+    """``text`` without the lines at the positions in ``removed``."""
+    kept = lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+    return bind(F.split(text, "\n"), lambda lines: F.array_join(F.transform(kept(lines), lambda i: F.get(lines, i)), "\n"))
+
+
 def _cleaned(documents: DataFrame) -> DataFrame:
     """``(row, removed)``: every document as a struct with its text cleaned, and the number of lines taken out."""
     rows = documents.select(whole_row(documents).alias("row"))
     same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_hash"))
-    lines = F.split("row.text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed"))
-    text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
+    text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(without_lines(F.col("row.text"), F.col("removed")))
     number = F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")).cast("long")
     return rows.join(removed_lines(documents), same, "left").select(F.col("row").withField("text", text).alias("row"), number.alias("removed"))
 

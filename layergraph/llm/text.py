@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 #: ASCII white space, the only characters that separate words.
 GAP = r"[\x20\x09-\x0D]+"
+#: Any character of a word.
+WORD = r"[^\x20\x09-\x0D]"
 
 
 def words(text: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from itertools import combinations
 
 import numpy as np
@@ -66,3 +67,22 @@ def test_columns_named_like_own_ones_stay(spark):
     table = spark.createDataFrame([(1, "one line of text", 7), (2, "one line of text", 8)], "doc_id long, text string, removed int")
     named = table.withColumn("_id", F.lit(1)).withColumn("row", F.lit("r")).withColumn("text_hash", F.lit(2)).withColumn("a.b", F.lit(3))
     assert [tuple(r) for r in line_dedup.keep_new_lines(named).collect()] == [(1, "one line of text", 7, 1, "r", 2, 3)]
+
+
+def test_a_long_text_is_split_once(spark):
+    lines = [f"{i:x}" for i in range(60_000)]
+    table = spark.createDataFrame([(1, "abc"), (2, "\n".join(lines))], "doc_id long, text string")
+    removed = spark.createDataFrame([(2, [0, 2748])], "doc_id long, removed array<int>")
+    marked = table.join(removed, "doc_id").select("text", "removed")
+    started = time.monotonic()
+    text = marked.select(line_dedup.without_lines(F.col("text"), F.col("removed")).alias("text")).first().text
+    assert text.split("\n") == [*lines[1:2748], *lines[2749:]]
+    assert time.monotonic() - started < 30
+
+
+def test_only_bands_of_different_lines_are_kept(spark):
+    copied, changed = "the same made-up line of a text, word for word", "another made-up line of a text with a last word"
+    table = spark.createDataFrame([(copied,), (copied,), (changed,), (changed.upper(),), (f"{copied} {changed}"[::-1],)], "text string")
+    bands = line_dedup.shared_bands(table.repartition(3)).collect()
+    expected = set(line_dedup.signatures([changed.encode()])[0].tolist())
+    assert {r.band for r in bands} == expected and len(bands) == 2 * len(expected)
